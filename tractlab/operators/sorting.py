@@ -10,32 +10,47 @@ from pyspark.sql import functions as F
 from tractlab.session import checkpoint_dir
 
 
-def global_positions(
-    df: DataFrame, order: Sequence[Column], out: str = "position", partitions: int | None = None
+def group_positions(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    out: str = "position",
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Add the 1-based place of each row in ``order`` (which must be total).
+    """Add the 1-based place of each row within its group, in ``order``.
 
-    A window ordered over the whole table would run in one task. Instead the
-    rows are range-partitioned on the order (checkpointed, so partition
-    numbers survive a recomputation), numbered inside each partition, and
-    shifted by the sizes of the partitions before them, a table with one
-    row per partition.
+    ``order`` must make the order total within a group. A window partitioned
+    by the group alone would put a large group in one task. Instead the
+    rows are range-partitioned on (group, order), checkpointed so partition
+    numbers survive a recomputation, numbered inside each (group, partition)
+    chunk, and shifted by the sizes of the group's earlier chunks, a table
+    with at most (groups + partitions) rows.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
+    keys = list(keys)
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(nparts, *order)
+    gkeys = keys or ["_g"]
+    base = df if keys else df.withColumn("_g", F.lit(0))
+    ranged = (base.repartitionByRange(nparts, *[F.col(k) for k in gkeys], *order)
               .withColumn("_p", F.spark_partition_id())
               .checkpoint(eager=True))
-    sizes = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_p", F.coalesce(F.sum("_size").over(
-            Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    local = F.row_number().over(Window.partitionBy("_p").orderBy(*order))
-    return (ranged.withColumn("_local", local)
-            .join(F.broadcast(offsets), "_p")
-            .withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint"))
-            .drop("_p", "_local", "_off"))
+    sizes = ranged.groupBy(*gkeys, "_p").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*gkeys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*gkeys, "_p", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy(*gkeys, "_p").orderBy(*order))
+    res = (ranged.withColumn("_local", local)
+           .join(offsets, [*gkeys, "_p"])
+           .withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint"))
+           .drop("_p", "_local", "_off"))
+    return res if keys else res.drop("_g")
+
+
+def global_positions(
+    df: DataFrame, order: Sequence[Column], out: str = "position", partitions: int | None = None
+) -> DataFrame:
+    """Add the 1-based place of each row in ``order`` over the whole table."""
+    return group_positions(df, [], order, out, partitions)
 
 
 def preview(df: DataFrame, key: str, columns: Sequence[str], n: int = 5) -> DataFrame:
