@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlab import presets
-from tractlab.operators import compare
+from tractlab.operators import compare, stats
 from tractlab.operators.transform import recode_values
 from tractlab.plans.common import labelled_tracts
 
@@ -110,3 +110,29 @@ def demographic_profile(spark: SparkSession, folder: str) -> DataFrame:
 def class_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares line of poverty rate on income per value of LILATracts_halfAnd10."""
     return compare.class_trend(labelled_tracts(spark, folder))
+
+
+def _correlation_columns(df: DataFrame) -> list[str]:
+    from tractlab.operators.profile import numeric_columns
+    from tractlab.operators.transform import drop_redundant
+    trimmed = drop_redundant(df)
+    return [c for c in numeric_columns(trimmed, exclude=[presets.KEY, presets.LABEL])] + [presets.LABEL]
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r of every pair of the trimmed table's numeric measures and the label."""
+    df = labelled_tracts(spark, folder)
+    return stats.correlation_matrix(df, _correlation_columns(df)).select("a", "b", "r")
+
+
+def correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pair once, without the diagonal: the lower triangle of the matrix."""
+    df = labelled_tracts(spark, folder)
+    return stats.correlation_pairs(df, _correlation_columns(df))
+
+
+def class_trend_band(spark: SparkSession, folder: str, boots: int = 1000) -> DataFrame:
+    """The income-poverty line per LILATracts_halfAnd10 class with its 95% bootstrap band."""
+    df = labelled_tracts(spark, folder)
+    return stats.trend_band(df, presets.KEY, presets.INCOME, presets.POVERTY,
+                            "LILATracts_halfAnd10", boots=boots)

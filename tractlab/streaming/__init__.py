@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep county reports current as files arrive."""
