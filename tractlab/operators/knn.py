@@ -104,6 +104,8 @@ def knn_fill(
     base = base.select(key, *block, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in cols])
     base = base.select("*", F.array(*[F.col(c) for c in cols]).alias("_vals"),
                        _mask(cols).alias("_mask"))
+    # Several jobs below read these few columns; write them once.
+    base = base.checkpoint(eager=True)
 
     masks = sorted(r[0] for r in base.select("_mask").distinct().collect())
     subs = _subproblems(masks, p)
@@ -175,24 +177,29 @@ def _search(spark, donor_rows, recipient_rows, key, block, subs, p, k, accuracy,
     recips = coords(recipient_rows.join(F.broadcast(subs_df), recipient_rows["_mask"] == subs_df["_s"])).select(
         "_sub", "_c", *block, key, "_x", "_scale2")
 
-    # Grid edges: approximate quantiles of each dimension's donor coordinates.
-    counts = {r["_sub"]: r["n"] for r in donors.groupBy("_sub").agg(F.count(F.lit(1)).alias("n")).collect()}
-    qdims = {sub: len(dims) for sub, _, _, _, dims in subs}
+    # Grid edges per (sub-problem, block): approximate quantiles of each
+    # dimension's donor coordinates, about 4k donors per cell. One grouped
+    # aggregate; the grid has a row per (sub-problem, block) and is joined.
+    gk = ["_sub", *block]
     probs = [i / _QUANTILE_STEPS for i in range(1, _QUANTILE_STEPS)]
-    edges = (donors.select("_sub", F.posexplode("_x").alias("_dim", "_v"))
-             .groupBy("_sub", "_dim")
-             .agg(F.percentile_approx("_v", probs, accuracy).alias("_qs"))).collect()
-    per_sub: dict[int, list[list[float]]] = {sub: [[] for _ in range(maxq)] for sub in qdims}
-    for r in edges:
-        sub, dim = r["_sub"], r["_dim"]
-        if dim >= qdims[sub]:
-            continue
-        steps = _grid_steps(counts.get(sub, 0), qdims[sub], k)
-        stride = _QUANTILE_STEPS // steps
-        picked = [r["_qs"][j * stride - 1] for j in range(1, steps)]
-        per_sub[sub][dim] = sorted(set(picked))
-    grid = spark.createDataFrame([(sub, b) for sub, b in per_sub.items()],
-                                 "_sub int, _edges array<array<double>>")
+    sizes = donors.groupBy(*gk).agg(F.count(F.lit(1)).alias("_n"))
+    quants = (donors.select(*gk, F.posexplode("_x").alias("_dim", "_v"))
+              .groupBy(*gk, "_dim").agg(F.percentile_approx("_v", probs, accuracy).alias("_qs")))
+    with_q = quants.join(sizes, gk).join(F.broadcast(subs_df.select("_sub", "_q")), "_sub")
+    per_dim = F.pow(F.col("_n") / F.lit(4.0 * k), F.lit(1.0) / F.col("_q"))
+    steps = F.least(F.lit(_QUANTILE_STEPS), F.greatest(F.lit(1), F.pow(
+        F.lit(2.0), F.floor(F.log2(F.greatest(per_dim, F.lit(1.0))))).cast("int")))
+    stride = (F.lit(_QUANTILE_STEPS) / steps).cast("int")
+    picked = F.array_sort(F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(steps - 1, F.lit(1))),
+        lambda j: F.element_at("_qs", j * stride))))
+    edges_q = with_q.where(F.col("_dim") < F.col("_q")).select(
+        *gk, "_dim", F.when(steps > 1, picked).otherwise(F.array().cast("array<double>")).alias("_e"))
+    empty = F.array().cast("array<double>")
+    grid = edges_q.groupBy(*gk).agg(*[
+        F.coalesce(F.max(F.when(F.col("_dim") == d, F.col("_e"))), empty).alias(f"_e{d}")
+        for d in range(maxq)]).select(*gk, F.array(*[F.col(f"_e{d}") for d in range(maxq)]).alias("_edges"))
+    grid = grid.checkpoint(eager=True)
 
     def cells(df):
         return df.withColumn("_cell", F.transform(
@@ -200,9 +207,11 @@ def _search(spark, donor_rows, recipient_rows, key, block, subs, p, k, accuracy,
             lambda dim: F.size(F.filter(F.element_at("_edges", dim + 1),
                                         lambda e: e <= F.element_at("_x", dim + 1)))))
 
-    donors = cells(donors.join(F.broadcast(grid), "_sub")).drop("_edges")
-    queries = cells(recips.select("_sub", *block, "_x", "_scale2").distinct()
-                    .join(F.broadcast(grid), "_sub"))
+    donors = cells(donors.join(grid, gk)).drop("_edges")
+    # A block without donors has no grid; its points are resolved at once.
+    queries = recips.select("_sub", *block, "_x", "_scale2").distinct().join(grid, gk, "left")
+    queries = cells(queries.withColumn("_edges", F.coalesce(
+        F.col("_edges"), F.array(*[F.array().cast("array<double>") for _ in range(maxq)]))))
 
     results = []
     pending = queries
@@ -222,6 +231,8 @@ def _search(spark, donor_rows, recipient_rows, key, block, subs, p, k, accuracy,
     else:
         raise RuntimeError("nearest-neighbour search did not converge")
 
+    if not results:
+        return recips.select(key, "_c", F.lit(None).cast("double").alias("_knn")).limit(0)
     best = results[0]
     for extra in results[1:]:
         best = best.unionByName(extra)

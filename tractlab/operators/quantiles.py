@@ -15,6 +15,10 @@ table. Here a quantile is found by rank instead:
 
 Every step works on bounded pieces: a chunk is at most one partition, and
 the per-chunk table has at most (groups + partitions) rows.
+
+Groups no larger than ``group_limit`` values take the direct route, Spark's
+exact ``percentile`` aggregate, whose buffer is then bounded by that limit;
+only the larger groups go through the rank search.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     partitions: int | None = None,
+    group_limit: int = 1_000_000,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group.
 
@@ -58,7 +63,29 @@ def exact_quantiles(
     cond = F.col("_v").isNotNull() & ~F.isnan("_v")
     for k in gkeys:
         cond = cond & F.col(k).isNotNull()
-    freq = base.where(cond).groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    values = base.where(cond)
+    sizes = values.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("_size"))
+    large = sizes.where(F.col("_size") > group_limit).select(*gkeys)
+    small = values.join(large, gkeys, "left_anti") if not large.isEmpty() else None
+    if small is None:
+        direct = _direct(values, gkeys, probs, names)
+        return direct.drop("_g") if not grouped else direct
+    direct = _direct(small, gkeys, probs, names)
+    ranked = _by_rank(spark, values.join(large, gkeys, "left_semi"), gkeys, probs, names, partitions)
+    both = direct.unionByName(ranked)
+    return both.drop("_g") if not grouped else both
+
+
+def _direct(values: DataFrame, gkeys, probs, names) -> DataFrame:
+    """Spark's exact percentile per group (for groups of bounded size)."""
+    q = F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]))
+    out = values.groupBy(*gkeys).agg(q.alias("_qs"))
+    return out.select(*gkeys, *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
+
+
+def _by_rank(spark, values: DataFrame, gkeys, probs, names, partitions) -> DataFrame:
+    """The rank search described in the module docstring."""
+    freq = values.groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_c"))
 
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (freq.repartitionByRange(nparts, *gkeys, "_v")
@@ -104,10 +131,7 @@ def exact_quantiles(
     frac = F.col("_pos") - F.floor("_pos")
     interp = F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * frac
     quant = pairs.select(*gkeys, "_i", F.when(frac == 0, F.col("_lo_v")).otherwise(interp).alias("_q"))
-    wide = quant.groupBy(*gkeys).agg(*[
+    return quant.groupBy(*gkeys).agg(*[
         F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name)
         for i, name in enumerate(names)
     ])
-    if not grouped:
-        wide = wide.drop("_g")
-    return wide

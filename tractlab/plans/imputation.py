@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tractlab import presets
 from tractlab.operators import impute, knn, profile, transform
-from tractlab.session import scratch_path
+from tractlab.session import checkpoint_dir, scratch_path
 from tractlab.sources.tables import load_tracts
 
 KEY = presets.KEY
@@ -50,10 +50,11 @@ def clean(df: DataFrame, key: str = KEY, group: str = COUNTY, k: int = 5,
     skew-aware rule. Still above 30% when measured again: filled from the
     k nearest rows. Note that 0/1 flags can receive fractional fills.
     """
+    checkpoint_dir(df.sparkSession)
     pruned = profile.prune_sparse(df, 50.0)
     light = impute.lightly_missing(pruned, exclude=[key])
     fills = impute.fit_fills(pruned, light, [group])
-    filled = impute.apply_fills(pruned, fills, light, [group])
+    filled = impute.apply_fills(pruned, fills, light, [group]).checkpoint(eager=True)
     if not use_knn:
         return filled
     heavy = [c for c, pct in impute.missing_shares(filled, exclude=[key]).items() if pct > 30.0]
