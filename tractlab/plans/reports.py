@@ -136,3 +136,29 @@ def class_trend_band(spark: SparkSession, folder: str, boots: int = 1000) -> Dat
     df = labelled_tracts(spark, folder)
     return stats.trend_band(df, presets.KEY, presets.INCOME, presets.POVERTY,
                             "LILATracts_halfAnd10", boots=boots)
+
+
+def county_food_environment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per county FIPS code: desert counts and rate beside the workbook's store and access measures.
+
+    The county code is the tract code without its last six digits. Tract
+    counts are aggregated first (one row per county), so the join with the
+    county sheets is between two county-sized tables.
+    """
+    from tractlab.sources.tables import read_table
+    df = labelled_tracts(spark, folder).withColumn(
+        "FIPS", F.floor(F.col(presets.KEY) / 1_000_000).cast("bigint"))
+    counts = df.groupBy("FIPS").agg(
+        F.count(F.lit(1)).alias("tracts"), F.sum("Pop2010").cast("bigint").alias("population"),
+        F.count_if(F.col(presets.LABEL) == 1).alias("desert_yes"),
+        F.count_if(F.col(presets.LABEL) == 0).alias("desert_no"))
+    counts = compare.with_rate(counts)
+    stores = read_table(spark, folder, "env_stores").select(
+        F.col("FIPS").cast("bigint").alias("FIPS"), "GROC16", "SUPERC16", "CONVS16")
+    access = read_table(spark, folder, "env_access").select(
+        F.col("FIPS").cast("bigint").alias("FIPS"), "PCT_LACCESS_POP15", "LACCESS_HHNV15")
+    out = counts.join(stores, "FIPS", "left").join(access, "FIPS", "left")
+    per_1000 = F.try_divide(F.col("GROC16") * F.lit(1000.0), F.col("population").cast("double"))
+    return out.select("FIPS", "tracts", "population", "desert_yes", "desert_no", "rate",
+                      "GROC16", "SUPERC16", "CONVS16", "PCT_LACCESS_POP15", "LACCESS_HHNV15",
+                      per_1000.alias("grocery_per_1000"))
