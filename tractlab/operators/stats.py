@@ -5,44 +5,97 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# A pair whose centred sum of squares is below this share of its raw sum of
+# squares is constant up to rounding, and its correlation is undefined.
+CONSTANT_TOLERANCE = 1e-12
+
+
+def _pair_sums(p: int, shift: np.ndarray):
+    """Per partition, the sums behind Pearson r of every column pair.
+
+    Over the rows where both columns of a pair are present: the count, the
+    sum of each side, the sum of each side's squares and the sum of products,
+    all of values shifted by the column means so the sums stay well
+    conditioned. Four matrix products per Arrow batch; one row per pair
+    (i <= j) leaves the partition.
+    """
+    iu, ju = np.triu_indices(p)
+
+    def run(batches):
+        n = np.zeros((p, p))
+        sx = np.zeros((p, p))
+        sxx = np.zeros((p, p))
+        sxy = np.zeros((p, p))
+        seen = False
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            seen = True
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan) - shift
+            present = ~np.isnan(x)
+            x0 = np.where(present, x, 0.0)
+            m = present.astype("float64")
+            n += m.T @ m
+            sx += x0.T @ m
+            sxx += (x0 * x0).T @ m
+            sxy += x0.T @ x0
+        if seen:
+            yield pd.DataFrame({
+                "i": iu.astype("int32"), "j": ju.astype("int32"), "n": n[iu, ju],
+                "sx": sx[iu, ju], "sy": sx[ju, iu], "sxx": sxx[iu, ju], "syy": sxx[ju, iu],
+                "sxy": sxy[iu, ju]})
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(a, b, r) for every ordered pair, the diagonal included.
 
     Pearson r over rows where both values are present; NULL when fewer than
-    two such rows or either side is constant there. Each row emits its
-    column pairs once (i <= j) and ``regr_*`` moments are merged map side,
-    so the cost is one pass and a shuffle of one small row per pair and task.
+    two such rows or either side is constant there. Each partition reduces
+    its rows to one small row per column pair with numpy (no per-row pair
+    records), and Spark sums those rows per pair with a map-side combine, so
+    the cost is one pass over the data and a shuffle that depends only on
+    the number of columns and partitions.
     """
     cols = list(columns)
     p = len(cols)
-    pairs = [(i, j) for i in range(p) for j in range(i, p)]
     vals = [F.col(f"`{c}`").cast("double") for c in cols]
     vals = [F.when(~F.isnan(v), v) for v in vals]
     wide = df.select(*[v.alias(f"_v{i}") for i, v in enumerate(vals)])
-    emit = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                              F.col(f"_v{i}").alias("x"), F.col(f"_v{j}").alias("y"))
-                     for i, j in pairs])
-    long = wide.select(F.explode(emit).alias("_p")).select("_p.*")
-    long = long.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    moments = long.groupBy("i", "j").agg(
-        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy"))
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    raw = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    # p column means: a bounded row that only shifts the values.
+    means = wide.agg(*[F.avg(f"_v{i}") for i in range(p)]).first()
+    shift = np.array([0.0 if v is None else float(v) for v in means])
+    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    sums = (wide.mapInPandas(_pair_sums(p, shift), schema)
+            .groupBy("i", "j")
+            .agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]]))
+    n = F.col("n")
+    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    ok = ((n >= 2) & (cxx > F.col("sxx") * CONSTANT_TOLERANCE) & (cxx > 0)
+          & (cyy > F.col("syy") * CONSTANT_TOLERANCE) & (cyy > 0))
+    raw = cxy / F.sqrt(cxx * cyy)
     r = F.when(ok, F.when(F.col("i") == F.col("j"), F.lit(1.0))
                .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))))
-    upper = moments.select("i", "j", r.alias("r"))
-    mirrored = upper.where(F.col("i") != F.col("j")).select(
-        F.col("j").alias("i"), F.col("i").alias("j"), "r")
+    upper = sums.select("i", "j", r.alias("r"))
+    # Both orientations of each pair from the one aggregate, not a second plan.
+    same = F.struct(F.col("i").alias("i"), F.col("j").alias("j"), F.col("r").alias("r"))
+    swapped = F.struct(F.col("j").alias("i"), F.col("i").alias("j"), F.col("r").alias("r"))
+    both = upper.select(F.explode(F.when(F.col("i") == F.col("j"), F.array(same))
+                                  .otherwise(F.array(same, swapped))).alias("_e")).select("_e.*")
     names = F.array(*[F.lit(c) for c in cols])
-    both = upper.unionByName(mirrored)
     # Pairs without any common row still appear, with NULL r.
-    grid = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(p) for j in range(p)])
-    every = df.sparkSession.range(1).select(F.explode(grid).alias("_g")).select("_g.*")
+    every = df.sparkSession.range(p * p, numPartitions=1).select(
+        (F.col("id") / p).cast("int").alias("i"), (F.col("id") % p).cast("int").alias("j"))
     return (every.join(both, ["i", "j"], "left")
             .select(F.element_at(names, F.col("i") + 1).alias("a"),
                     F.element_at(names, F.col("j") + 1).alias("b"), "r", "i", "j"))
