@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tractlab.sources.csv import csv_scan, csv_sink
@@ -12,13 +13,31 @@ from tractlab.streaming.county_rates import run_county_rates
 
 def test_csv_round_trip_keeps_awkward_values(spark):
     folder = tempfile.mkdtemp(prefix="run-")
-    rows = [(1, 'a, "quoted" value', 1.5), (2, "line\nbreak", None), (3, None, 2.0), (4, "", 3.0)]
+    rows = [(1, 'a, "quoted" value', 1.5), (2, "line\nbreak", None), (3, None, 2.0), (4, "", 3.0),
+            (5, "  padded  ", 4.0)]
     df = spark.createDataFrame(rows, "id long, text string, x double")
     csv_sink(df, os.path.join(folder, "out"))
     back = csv_scan(spark, os.path.join(folder, "out"), schema=df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_tract_table_csv_round_trip_is_exact(spark, which):
+    from tests.conftest import data_root
+    from tractlab.functions.columns import nulls_for_nan
+    from tractlab.plans.io import csv_round_trip
+    from tractlab.sources.tables import read_table
+    folder = os.path.join(data_root(), which)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {which} tables")
+    src = nulls_for_nan(read_table(spark, folder, "tract_atlas"))
+    back = csv_round_trip(spark, folder, os.path.join(tempfile.mkdtemp(prefix="run-"), "csv"))
+    assert back.columns == src.columns
+    back = back.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in src.schema.fields])
+    assert back.count() == src.count()
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
 def test_workbook_export_skips_sheets(spark, sf001):
     from tractlab.plans.io import WORKBOOK_SHEETS
     from tractlab.sources.tables import read_table
