@@ -61,3 +61,47 @@ def test_tree_beats_calling_every_tract_a_desert(spark, sf001):
     all_desert_f1 = 2 * pos / (pos + test.count())
     assert scores["test"]["f1"] > all_desert_f1
     assert all(0 <= scores[s][m] <= 1 for s in scores for m in ("accuracy", "f1", "recall", "precision"))
+
+
+def _toy_folds(spark, n=240, folds=3, seed=3):
+    """Made-up rows: only the first of four features decides the label."""
+    rng = np.random.default_rng(seed)
+    X = rng.random((n, 4))
+    y = (X[:, 0] + 0.1 * rng.standard_normal(n) > 0.6).astype(int)
+    rows = [([float(v) for v in x], int(t), i % folds) for i, (x, t) in enumerate(zip(X, y))]
+    df = spark.createDataFrame(rows, "features array<double>, label int, fold int")
+    return features.with_vector(features.with_weight(df, features.weight_values(df, "label", "ratio")))
+
+
+def test_grid_search_scores_equal_brute_force_refits(spark):
+    from tractlab.operators import selection
+    df = _toy_folds(spark).cache()
+    grid = {"max_depth": [1, 2], "subsample": [1.0], "colsample": [1.0],
+            "min_child_weight": [1.0, 5.0], "gamma": [0.5]}
+    table, model, best = selection.grid_search(spark, df, grid, folds=3, rounds=3, parallelism=2)
+    rows = table.collect()
+    assert len(rows) == 4 and sum(r["best"] for r in rows) == 1
+    top = max(r["mean_accuracy"] for r in rows)
+    assert [r for r in rows if r["best"]][0]["mean_accuracy"] == top
+    for r in rows:
+        setting = {k: r[k] for k in grid}
+        accs = []
+        for f in range(3):
+            tr, te = df.where(F.col("fold") != f), df.where(F.col("fold") == f)
+            fit = selection.boosted_from_setting(setting, models.total_weight(tr), 3).fit(tr)
+            pred = fit.transform(te).select("label", "prediction").collect()
+            accs.append(np.mean([p["label"] == p["prediction"] for p in pred]))
+        assert r["mean_accuracy"] == pytest.approx(float(np.mean(accs)), abs=1e-12)
+        assert 0.0 <= r["mean_accuracy"] <= 1.0
+    assert model.getMaxDepth() == int(best["max_depth"])
+
+
+def test_feature_elimination_keeps_the_informative_feature(spark):
+    from tractlab.operators import selection
+    df = _toy_folds(spark)
+    ranks = {r["feature"]: (r["rank"], r["selected"])
+             for r in selection.select_features_rfe(spark, df, ["a", "b", "c", "d"], folds=3).collect()}
+    assert ranks["a"] == (1, True)
+    assert all(sel == (rank == 1) for rank, sel in ranks.values())
+    dropped = sorted(rank for rank, sel in ranks.values() if not sel)
+    assert dropped == list(range(2, 2 + len(dropped)))
