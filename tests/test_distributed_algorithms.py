@@ -99,3 +99,37 @@ def test_grid_knn_matches_brute_force(spark, blocked):
     assert set(got) == set(want)
     for cell, v in want.items():
         assert got[cell] == pytest.approx(v), cell
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_tiered_cleaning_agrees_with_its_parts(spark, which):
+    import os
+
+    from tests.conftest import data_root
+    from tractlab.operators import profile
+    from tractlab.plans import imputation
+    from tractlab.sources.tables import load_tracts
+    folder = os.path.join(data_root(), which)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {which} tables")
+    key = "CensusTract"
+    src = load_tracts(spark, folder)
+    out = imputation.clean_tiered(spark, folder)
+    sparse = set(profile.column_names(profile.sparse_columns(src)))
+    assert out.columns == [c for c in src.columns if c not in sparse]
+    assert out.count() == src.count() == out.select(key).distinct().count()
+
+    numeric = profile.numeric_columns(out, exclude=[key])
+    before = src.select(key, *[F.col(f"`{c}`").cast("double").alias(c) for c in numeric]) \
+        .unpivot([key], numeric, "column", "before")
+    after = out.select(key, *[F.col(f"`{c}`").cast("double").alias(c) for c in numeric]) \
+        .unpivot([key], numeric, "column", "after")
+    both = before.join(after, [key, "column"])
+    # Present values are never changed.
+    assert both.where(F.col("before").isNotNull() & ~F.col("before").eqNullSafe(F.col("after"))).count() == 0
+    # Gaps of lightly missing columns take exactly the county fills.
+    fills = imputation.impute_by_county(spark, folder)
+    got = fills.join(both, [key, "column"])
+    assert got.count() == fills.count()
+    assert got.where(F.abs(F.col("value") - F.col("after"))
+                     > 1e-9 * F.greatest(F.lit(1.0), F.abs("value"))).count() == 0

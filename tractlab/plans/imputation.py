@@ -51,8 +51,12 @@ def clean(df: DataFrame, key: str = KEY, group: str = COUNTY, k: int = 5,
     k nearest rows. Note that 0/1 flags can receive fractional fills.
     """
     checkpoint_dir(df.sparkSession)
-    pruned = profile.prune_sparse(df, 50.0)
-    light = impute.lightly_missing(pruned, exclude=[key])
+    # One aggregate gives every column's missing share; both the columns to
+    # drop and the lightly missing ones are read from it.
+    shares = {r["column"]: r["missing_pct"] or 0.0
+              for r in profile.missing_report(df).select("column", "missing_pct").collect()}
+    pruned = df.drop(*[c for c, pct in shares.items() if pct >= 50.0])
+    light = [c for c in profile.numeric_columns(pruned, exclude=[key]) if 0.0 < shares[c] <= 30.0]
     fills = impute.fit_fills(pruned, light, [group])
     filled = impute.apply_fills(pruned, fills, light, [group]).checkpoint(eager=True)
     if not use_knn:
