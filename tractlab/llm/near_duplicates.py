@@ -75,19 +75,20 @@ def _signatures(shingle_words: int, sides: int):
     return signed
 
 
-def _similar(shingle_words: int, percent: int):
-    @F.pandas_udf("boolean")
-    def similar(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+def _common(shingle_words: int):
+    @F.pandas_udf("long")
+    def common(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         sets = ShingleSets(shingle_words)
         for left, right in pairs:
-            out = []
-            for one, other in zip(left, right, strict=True):
-                one, other = sets[one], sets[other]
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                out.append(100 * common >= percent * (len(one) + len(other) - common))
-            yield pd.Series(out, dtype=bool)
+            yield pd.Series(
+                [
+                    len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+                    for one, other in zip(left, right, strict=True)
+                ],
+                dtype="int64",
+            )
 
-    return similar
+    return common
 
 
 def _exploded(shingle_words: int):
@@ -146,27 +147,22 @@ def near_duplicates(
         ).where(F.col("body").isNotNull()),
         "candidate-texts",
     )
-    sizes = reps.select("id", "n_shingles")
-    check = _similar(shingle_words, min_percent)
+    sizes = reps.select("id", F.col("n_shingles").alias("size"))
+    count_common = _common(shingle_words)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs ``(a, b)`` whose shingle sets are similar enough."""
-        sized = (
+    def measured(pairs: DataFrame) -> DataFrame:
+        """The pairs ``(a, b)`` with both sizes and their ``common`` shingles."""
+        return (
             pairs.join(sizes.toDF("a", "size_a"), "a")
             .join(sizes.toDF("b", "size_b"), "b")
-            .where(
-                100 * F.least("size_a", "size_b") >= min_percent * F.greatest("size_a", "size_b")
-            )
-            .select("a", "b")
-            .distinct()
-        )
-        return (
-            sized.join(texts.toDF("a", "text_a"), "a")
+            .join(texts.toDF("a", "text_a"), "a")
             .join(texts.toDF("b", "text_b"), "b")
-            .where(check("text_a", "text_b"))
-            .select("a", "b")
+            .select("a", "b", "size_a", "size_b", count_common("text_a", "text_b").alias("common"))
         )
 
+    union = F.col("size_a") + F.col("size_b") - F.col("common")
+    similar = 100 * F.col("common") >= min_percent * union
+
     first = members.groupBy("table_key").agg(F.min("id").alias("b"))
     nearest = (
         members.join(first, "table_key")
@@ -174,14 +170,35 @@ def near_duplicates(
         .groupBy(F.col("id").alias("a"))
         .agg(F.min("b").alias("b"))
     )
-    links = materialise(confirmed(nearest), "links")
+    links = materialise(measured(nearest).where(similar).select("a", "b"), "links")
     found = connected_components(links)
-    rest = confirmed(_unsettled(members, found, sizes, texts, shingle_words, min_percent))
-    links = links.unionByName(materialise(rest, "links"))
+    # What is left lies between components. First each document meets the most
+    # typical one beside it, then every pair that still could be similar.
+    rows = _between(reps, members, found, sides)
+    own = materialise(_own_shingles(rows, texts, shingle_words), "own-shingles")
+    typical = materialise(_typical(rows, own), "typical")
+    near_typical = materialise(
+        measured(
+            rows.join(typical, "half")
+            .where(F.col("id") != F.col("typical"))
+            .select(F.col("id").alias("a"), F.col("typical").alias("b"))
+            .distinct()
+        ),
+        "near-typical",
+    )
+    links = links.unionByName(near_typical.where(similar).select("a", "b"))
     found = connected_components(links)
-
-    classes = copies.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "digest", F.coalesce("component", "rep").alias("class")
+    rows = _between(reps, members, found, sides)
+    pairs = _possible(rows, typical, near_typical, own, sizes, min_percent)
+    rest = measured(pairs).where(similar).select("a", "b")
+    found = connected_components(links.unionByName(materialise(rest, "links")))
+
+    # Written first, so that the join below can split the rows of a hot digest.
+    classes = materialise(
+        copies.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
+            "digest", F.coalesce("component", "rep").alias("class")
+        ),
+        "copy-classes",
     )
     # One row per key, and rows without a key each for themselves.
     keyed = signed.where(F.col("id").isNotNull()).groupBy("id").agg(
@@ -247,36 +264,39 @@ def _table_members(reps: DataFrame, sides: int) -> DataFrame:
     return paired.join(hit, "table_key")
 
 
-def _unsettled(
-    members: DataFrame,
-    found: DataFrame,
-    sizes: DataFrame,
-    texts: DataFrame,
-    shingle_words: int,
-    min_percent: int,
+def _between(
+    reps: DataFrame, members: DataFrame, found: DataFrame, sides: int
 ) -> DataFrame:
-    """Pairs that share a table but no component yet, and could be similar.
-
-    Members of one component need no further comparison with each other, so a
-    large group of copies that is already connected adds no pair. The others
-    are bounded by the shingles they hold alone: if ``u`` shingles of one text
-    and ``v`` of the other occur nowhere else, the union holds them beside
-    what is common, so similarity is at most c / (c + u + v) with c the
-    largest possible intersection. The bound never drops a true link, and
-    keeps large groups of loosely related texts from being compared pairwise.
+    """Half keys of the first collection that several components share.
+
+    One row per half key and document, with the document's component and both
+    collections of half keys. Components that are connected already need no
+    further comparison inside, so a large group of copies adds nothing here.
     """
-    placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "table_key", "id", F.coalesce("component", "id").alias("component")
+    placed = (
+        reps.join(members.select("id").distinct(), "id", "left_semi")
+        .join(found.withColumnRenamed("node", "id"), "id", "left")
+        .select(
+            "id",
+            F.coalesce("component", "id").alias("component"),
+            F.slice("halves", 1, sides).alias("one"),
+            F.slice("halves", sides + 1, sides).alias("two"),
+        )
+        .select("*", F.posexplode("one").alias("slot", "half"))
     )
     split = (
-        placed.groupBy("table_key")
+        placed.groupBy("half")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high")
-        .select("table_key", "low")
+        .select("half", "low")
     )
-    placed = materialise(placed.join(split, "table_key"), "unsettled")
-    alone = (
-        texts.join(placed.select("id").distinct(), "id", "left_semi")
+    return materialise(placed.join(split, "half"), "between-components")
+
+
+def _own_shingles(rows: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """How many shingles each document of ``rows`` shares with none of the others."""
+    return (
+        texts.join(rows.select("id").distinct(), "id", "left_semi")
         .select("id", F.explode(_exploded(shingle_words)("body")).alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("id").alias("id"), F.count("*").alias("n"))
@@ -284,24 +304,65 @@ def _unsettled(
         .groupBy("id")
         .agg(F.count("*").alias("own"))
     )
-    bounds = sizes.join(alone, "id", "left").select(
-        "id",
-        F.coalesce("own", F.lit(0)).alias("own"),
-        (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("rest"),
+
+
+def _typical(rows: DataFrame, own: DataFrame) -> DataFrame:
+    """For each half key its document with the fewest shingles of its own."""
+    return (
+        rows.join(own, "id", "left")
+        .groupBy("half")
+        .agg(F.min_by("id", F.coalesce("own", F.lit(0))).alias("typical"))
     )
-    placed = placed.join(bounds, "id").where(
-        100 * F.col("rest") >= min_percent * (F.col("rest") + F.col("own"))
+
+
+def _possible(
+    rows: DataFrame,
+    typical: DataFrame,
+    near_typical: DataFrame,
+    own: DataFrame,
+    sizes: DataFrame,
+    min_percent: int,
+) -> DataFrame:
+    """Pairs of different components that share a table and could be similar.
+
+    Seen from a typical document, each text is a set of edits: shingles gained
+    and lost. Two texts differ in the edits that they don't share, and can't
+    share an edit that only one text has. This bounds their difference from
+    below without comparing them. The bound never drops a true link, and few
+    pairs pass it in large groups of loosely related texts. A pair is given
+    once, at the first half key that it shares.
+    """
+    edits = near_typical.select(
+        F.col("a").alias("id"),
+        F.col("b").alias("typical"),
+        (F.col("size_a") + F.col("size_b") - 2 * F.col("common")).alias("edits"),
+    )
+    rows = (
+        rows.join(typical, "half")
+        .join(edits, ["id", "typical"], "left")
+        .join(own, "id", "left")
+        .join(sizes, "id")
+        .select(
+            "half", "low", "slot", "id", "component", "one", "two", "size",
+            F.coalesce("edits", F.lit(0)).alias("edits"),
+            # The typical document has no edits, so none that could be shared.
+            F.when(F.col("id") == F.col("typical"), 0)
+            .otherwise(F.col("edits") - F.coalesce("own", F.lit(0)))
+            .alias("common_edits"),
+        )
     )
-    placed = materialise(placed, "unsettled-bounded")
-    other = placed.select(
-        "table_key", *(F.col(c).alias(f"{c}_b") for c in ("id", "component", "own", "rest"))
+    columns = ("id", "component", "one", "two", "size", "edits", "common_edits")
+    other = rows.select("half", *(F.col(c).alias(f"{c}_b") for c in columns))
+    differ = F.col("edits") + F.col("edits_b") - 2 * F.least("common_edits", "common_edits_b")
+    both = F.col("size") + F.col("size_b")
+    earlier = F.arrays_overlap(
+        F.slice("one", F.lit(1), F.col("slot")), F.slice("one_b", F.lit(1), F.col("slot"))
     )
-    most = F.least("rest", "rest_b")
     return (
-        placed.where(F.col("component") > F.col("low"))
-        .join(other, "table_key")
+        rows.where(F.col("component") > F.col("low"))
+        .join(other, "half")
         .where(F.col("component") > F.col("component_b"))
-        .where(100 * most >= min_percent * (most + F.col("own") + F.col("own_b")))
+        .where(100 * (both - differ) >= min_percent * (both + differ))
+        .where(F.arrays_overlap("two", "two_b") & ~earlier)
         .select(F.col("id").alias("a"), F.col("id_b").alias("b"))
-        .distinct()
     )
