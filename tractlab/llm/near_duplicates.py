@@ -75,20 +75,19 @@ def _signatures(shingle_words: int, sides: int):
     return signed
 
 
-def _common(shingle_words: int):
-    @F.pandas_udf("long")
-    def common(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+def _compared(shingle_words: int):
+    @F.pandas_udf("size_a long, size_b long, common long")
+    def compared(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         sets = ShingleSets(shingle_words)
         for left, right in pairs:
-            yield pd.Series(
-                [
-                    len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-                    for one, other in zip(left, right, strict=True)
-                ],
-                dtype="int64",
-            )
+            rows = []
+            for one, other in zip(left, right, strict=True):
+                one, other = sets[one], sets[other]
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                rows.append((len(one), len(other), common))
+            yield pd.DataFrame(rows, columns=["size_a", "size_b", "common"], dtype="int64")
 
-    return common
+    return compared
 
 
 def _exploded(shingle_words: int):
@@ -148,16 +147,15 @@ def near_duplicates(
         "candidate-texts",
     )
     sizes = reps.select("id", F.col("n_shingles").alias("size"))
-    count_common = _common(shingle_words)
+    compared = _compared(shingle_words)
 
     def measured(pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` with both sizes and their ``common`` shingles."""
         return (
-            pairs.join(sizes.toDF("a", "size_a"), "a")
-            .join(sizes.toDF("b", "size_b"), "b")
-            .join(texts.toDF("a", "text_a"), "a")
+            pairs.join(texts.toDF("a", "text_a"), "a")
             .join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "size_a", "size_b", count_common("text_a", "text_b").alias("common"))
+            .select("a", "b", compared("text_a", "text_b").alias("c"))
+            .select("a", "b", "c.*")
         )
 
     union = F.col("size_a") + F.col("size_b") - F.col("common")
