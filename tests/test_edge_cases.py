@@ -162,3 +162,46 @@ def test_no_predicted_positives(spark):
     assert (s["precision"], s["recall"], s["f1"]) == (0.0, 0.0, 0.0)
     cm = evaluate.confusion_matrix(_preds(spark, 0, 2, 0, 8)).collect()
     assert len(cm) == 4 and sum(r["count"] for r in cm) == 10
+
+
+def test_correlation_of_a_narrow_spread_far_from_other_rows(spark):
+    from tractlab.operators import stats
+    rows = [(100000.0, 1.0), (100000.01, 2.0), (100000.02, 3.0)] + [(0.0, None)] * 3
+    df = spark.createDataFrame(rows, "x double, y double").repartition(4)
+    found = {(r["a"], r["b"]): r["r"] for r in stats.correlation_matrix(df, ["x", "y"]).collect()}
+    assert found["x", "y"] == pytest.approx(1.0) and found["y", "x"] == found["x", "y"]
+
+
+def test_trend_band_encloses_its_line_and_ignores_layout(spark):
+    from tractlab.operators import stats
+    # Made-up rows around y = 2 x + 1.
+    rows = [(i, i / 10, 2 * i / 10 + 1 + (-1) ** i * 0.3, i % 2) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, x double, y double, t int")
+    bands = [
+        {(r["target_value"], r["point"]): r for r in
+         stats.trend_band(df.repartition(n), "id", "x", "y", "t", boots=200, points=5).collect()}
+        for n in (1, 6)
+    ]
+    assert len(bands[0]) == 10
+    for at, r in bands[0].items():
+        assert r["lower"] <= r["fit"] + 1e-9 and r["fit"] - 1e-9 <= r["upper"]
+        assert r["upper"] - r["lower"] < 1.0
+        assert bands[1][at]["lower"] == pytest.approx(r["lower"], abs=1e-9)
+
+
+def test_pruned_table_lacks_the_sparse_columns_only(spark, sf0001, tmp_path):
+    from tractlab.plans import profiling
+    from tractlab.sources.tables import read_table
+    source = read_table(spark, sf0001, "tract_atlas")
+    sparse = {r["column"] for r in profiling.prune_sparse_columns(spark, sf0001).collect()}
+    pruned = profiling.pruned_tracts(spark, sf0001, str(tmp_path / "pruned"))
+    assert sparse and pruned.columns == [c for c in source.columns if c not in sparse]
+    assert pruned.count() == source.count()
+
+
+def test_map_layers_of_two_folders_stay_readable(spark, sf0001, sf001):
+    from tractlab.plans import io
+    first = io.desert_map_layer(spark, sf0001)
+    count = first.count()
+    second = io.desert_map_layer(spark, sf001)
+    assert first.count() == count < second.count()

@@ -70,30 +70,60 @@ def _toy_folds(spark, n=240, folds=3, seed=3):
     y = (X[:, 0] + 0.1 * rng.standard_normal(n) > 0.6).astype(int)
     rows = [([float(v) for v in x], int(t), i % folds) for i, (x, t) in enumerate(zip(X, y))]
     df = spark.createDataFrame(rows, "features array<double>, label int, fold int")
+    df = df.withColumn("key", F.xxhash64("features"))
     return features.with_vector(features.with_weight(df, features.weight_values(df, "label", "ratio")))
 
 
-def test_grid_search_scores_equal_brute_force_refits(spark):
-    from tractlab.operators import selection
+def test_grid_search_scores_equal_single_fits(spark):
+    from tractlab.operators import boosting, selection
     df = _toy_folds(spark).cache()
-    grid = {"max_depth": [1, 2], "subsample": [1.0], "colsample": [1.0],
+    grid = {"max_depth": [1, 2], "subsample": [1.0, 0.8], "colsample": [1.0],
             "min_child_weight": [1.0, 5.0], "gamma": [0.5]}
-    table, model, best = selection.grid_search(spark, df, grid, folds=3, rounds=3, parallelism=2)
+    table, model, best = selection.grid_search(spark, df, "key", grid, folds=3, rounds=5)
     rows = table.collect()
-    assert len(rows) == 4 and sum(r["best"] for r in rows) == 1
+    assert len(rows) == 8 and sum(r["best"] for r in rows) == 1
     top = max(r["mean_accuracy"] for r in rows)
-    assert [r for r in rows if r["best"]][0]["mean_accuracy"] == top
+    assert [r for r in rows if r["best"]][0]["mean_accuracy"] == top > 0.8
+    data = boosting.fit_rows(df, "key")
+    assert len(data.label) == df.count()
     for r in rows:
         setting = {k: r[k] for k in grid}
         accs = []
         for f in range(3):
-            tr, te = df.where(F.col("fold") != f), df.where(F.col("fold") == f)
-            fit = selection.boosted_from_setting(setting, models.total_weight(tr), 3).fit(tr)
-            pred = fit.transform(te).select("label", "prediction").collect()
-            accs.append(np.mean([p["label"] == p["prediction"] for p in pred]))
+            fitted = boosting.fit(data, data.fold != f, setting, 5)
+            held = fitted.transform(df.where(F.col("fold") == f)).select("label", "prediction").collect()
+            accs.append(np.mean([p["label"] == p["prediction"] for p in held]))
         assert r["mean_accuracy"] == pytest.approx(float(np.mean(accs)), abs=1e-12)
-        assert 0.0 <= r["mean_accuracy"] <= 1.0
-    assert model.getMaxDepth() == int(best["max_depth"])
+    assert len(model.trees[0].cuts) == best["max_depth"] and len(model.trees) == 5
+
+
+def test_boosted_stump_finds_the_best_split():
+    from tractlab.operators import boosting
+    rng = np.random.default_rng(5)
+    values, label = rng.random((200, 3)), np.zeros(200)
+    label[values[:, 1] > 0.5] = 1
+    edges = np.quantile(values, np.arange(1, boosting.BINS) / boosting.BINS, axis=0).T
+    bins = boosting.binned(values, edges)
+    rows = boosting.FitRows(edges, bins, label, np.ones(200), np.zeros(200))
+    setting = {"max_depth": 1, "subsample": 1.0, "colsample": 1.0, "min_child_weight": 1.0, "gamma": 0.0}
+    tree = boosting.fit(rows, rows.fold == 0, setting, 1).trees[0]
+    g, h = 0.5 - label, np.full(200, 0.25)
+
+    def gain(column, cut):
+        left = bins[:, column] <= cut
+        parts = [(g[s].sum() ** 2) / (h[s].sum() + boosting.L2) for s in (left, ~left)]
+        return sum(parts)
+
+    best = max(((gain(c, b), -c, -b) for c in range(3) for b in range(boosting.BINS - 1)))
+    assert (tree.columns[0][0], tree.cuts[0][0]) == (-best[1], -best[2])
+
+
+def test_tree_input_does_not_depend_on_its_partitions(spark):
+    df = _toy_folds(spark)
+    layouts = [
+        models.fit_input(df.repartition(n)).select(F.spark_partition_id(), "key").collect() for n in (2, 5)
+    ]
+    assert layouts[0] == layouts[1]
 
 
 def test_feature_elimination_keeps_the_informative_feature(spark):

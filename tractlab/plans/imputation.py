@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tractlab import presets
 from tractlab.operators import impute, knn, profile, transform
-from tractlab.session import checkpoint_dir, scratch_path
+from tractlab.session import checkpoint_dir, output_path
 from tractlab.sources.tables import load_tracts
 
 KEY = presets.KEY
@@ -83,6 +83,6 @@ def tract_prepare(spark: SparkSession, folder: str, path: str | None = None) ->
     """Clean, label and trim the tract table, write it, and return it read back."""
     cleaned = clean(load_tracts(spark, folder))
     prepared = transform.drop_redundant(transform.label_desert(cleaned))
-    out = path or scratch_path(spark, "tract_prepare")
-    prepared.write.mode("overwrite").parquet(out)
+    out = path or output_path(spark, "tract_prepare")
+    prepared.write.parquet(out)
     return spark.read.parquet(out)

@@ -7,6 +7,8 @@ only. Fitted tables are checkpointed once and cached for the MLlib passes.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,6 @@ from tractlab.session import checkpoint_dir
 KEY = presets.KEY
 FEATURES = list(presets.FEATURES)
 
-# Boosting rounds per fit in the 540-setting, five-fold search. The
-# estimator default is 100; each MLlib round is a few small jobs, so the
-# search uses fewer rounds to stay within minutes on one machine.
-GRID_ROUNDS = 2
-
 
 def _assembled(spark: SparkSession, folder: str) -> DataFrame:
     df = labelled_tracts(spark, folder)
@@ -62,9 +59,13 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     return features.class_weights(_assembled(spark, folder))
 
 
+def _folds(rows: DataFrame) -> DataFrame:
+    """The training rows of ``rows`` with a fold each."""
+    return features.stratified_folds(rows.where(F.col("split") == "train"), KEY, "label", 5, 42)
+
+
 def _train_folds(spark: SparkSession, folder: str) -> DataFrame:
-    train = scaled_split(spark, folder).where(F.col("split") == "train")
-    return features.stratified_folds(train, KEY, "label", 5, 42)
+    return _folds(scaled_split(spark, folder))
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,17 +148,20 @@ def boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     return _score(_boosted_model(rows.where(F.col("split") == "train")), rows)
 
 
-def _rfe(spark: SparkSession, folder: str) -> DataFrame:
-    return selection.select_features_rfe(spark, _train_folds(spark, folder).cache(), FEATURES)
+def _rfe(spark: SparkSession, folds: DataFrame) -> DataFrame:
+    cached = folds.cache()
+    result = selection.select_features_rfe(spark, cached, FEATURES)
+    cached.unpersist()
+    return result
 
 
 def select_features_rfe(spark: SparkSession, folder: str) -> DataFrame:
     """(feature, rank, selected) from recursive elimination with five-fold F1."""
-    return _rfe(spark, folder)
+    return _rfe(spark, _train_folds(spark, folder))
 
 
-def _selected(spark: SparkSession, folder: str) -> list[int]:
-    chosen = {r["feature"] for r in _rfe(spark, folder).where("selected").collect()}
+def _selected(spark: SparkSession, folds: DataFrame) -> list[int]:
+    chosen = {r["feature"] for r in _rfe(spark, folds).where("selected").collect()}
     return [i for i, name in enumerate(FEATURES) if name in chosen]
 
 
@@ -174,45 +178,51 @@ def _refit_scores(spark: SparkSession, folder: str, positions: list[int], seed:
 
 def refit_selected(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of the logistic model refitted on the selected features, split seed 2020."""
-    return _refit_scores(spark, folder, _selected(spark, folder), 2020)
+    return _refit_scores(
+        spark, folder, _selected(spark, _train_folds(spark, folder)), 2020)
 
 
-def _grid(spark: SparkSession, folder: str, rounds: int = GRID_ROUNDS):
-    train = features.with_vector(_train_folds(spark, folder))
-    return selection.grid_search(spark, _ratio(train), presets.BOOST_GRID, folds=5, rounds=rounds)
+def _grid(spark: SparkSession, folds: DataFrame):
+    return selection.grid_search(spark, _ratio(folds), KEY, presets.BOOST_GRID, folds=5)
 
 
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Mean five-fold accuracy of each of the 540 boosting settings; the best marked."""
-    table, _, _ = _grid(spark, folder)
-    return table
+    return _grid(spark, _train_folds(spark, folder))[0]
 
 
 def desert_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy, F1, recall and precision of the six classifiers on both splits."""
+    """Accuracy, F1, recall and precision of the six classifiers on both splits.
+
+    One split, scaling and set of folds serve all models, which are fitted
+    side by side.
+    """
     rows = _prepared(spark, folder)
     train = rows.where(F.col("split") == "train")
     balanced = _balanced(train).cache()
-    results = {
-        "logistic": _score(models.logistic(balanced), rows),
-        "logistic_selected": _selected_scores(spark, folder, rows),
-        "tree": _score(models.decision_tree(balanced), rows),
-        "forest": _score(models.random_forest(balanced), rows),
-        "boosted": _score(_boosted_model(train), rows),
+    folds = _folds(rows).checkpoint(eager=True)
+
+    def selected() -> DataFrame:
+        positions = _selected(spark, folds)
+        sliced = rows.withColumn("features", F.array(*[F.col("features")[i] for i in positions]))
+        sliced = features.with_vector(sliced)
+        model = models.logistic(_balanced(sliced.where(F.col("split") == "train")))
+        return _score(model, sliced)
+
+    fits = {
+        "logistic": lambda: _score(models.logistic(balanced), rows),
+        "logistic_selected": selected,
+        "tree": lambda: _score(models.decision_tree(balanced), rows),
+        "forest": lambda: _score(models.random_forest(balanced), rows),
+        "boosted": lambda: _score(_boosted_model(train), rows),
+        "boosted_tuned": lambda: _score(_grid(spark, folds)[1], rows),
     }
-    _, tuned, _ = _grid(spark, folder)
-    results["boosted_tuned"] = _score(tuned, rows)
-    out = None
-    for name, scores in results.items():
-        part = scores.select(F.lit(name).alias("model"), "split", "accuracy", "f1", "recall", "precision")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _selected_scores(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
-    """The logistic model on the selected features, on the shared split."""
-    positions = _selected(spark, folder)
-    sliced = rows.withColumn("features", F.array(*[F.col("features")[i] for i in positions]))
-    sliced = features.with_vector(sliced)
-    model = models.logistic(_balanced(sliced.where(F.col("split") == "train")))
-    return _score(model, sliced)
+    columns = ["split", "accuracy", "f1", "recall", "precision"]
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        # Two rows per model.
+        scores = list(pool.map(lambda fit: fit().select(columns).collect(), fits.values()))
+    balanced.unpersist()
+    rows.unpersist()
+    return spark.createDataFrame(
+        [(name, *row) for name, found in zip(fits, scores) for row in found],
+        "model string, split string, accuracy double, f1 double, recall double, precision double")

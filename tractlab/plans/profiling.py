@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractlab import presets
 from tractlab.operators import profile
+from tractlab.session import output_path
 from tractlab.sources.tables import load_tracts, read_table
 
 
@@ -34,8 +35,22 @@ def missing_between(spark: SparkSession, folder: str, lo: float = 0.0, hi: float
 
 
 def prune_sparse_columns(spark: SparkSession, folder: str, threshold: float = 50.0) -> DataFrame:
-    """Columns at least half missing, which the cleaning drops."""
-    return profile.sparse_columns(_raw(spark, folder), threshold)
+    """Columns at least half missing, with their share.
+
+    The table without them is written beside the session's other outputs; see
+    `pruned_tracts` for a path of your own.
+    """
+    report = profile.sparse_columns(_raw(spark, folder), threshold)
+    pruned_tracts(spark, folder, output_path(spark, "pruned_tracts"), threshold)
+    return report
+
+
+def pruned_tracts(
+    spark: SparkSession, folder: str, path: str, threshold: float = 50.0
+) -> DataFrame:
+    """Write all tract rows without the sparse columns to ``path`` and read them back."""
+    profile.prune_sparse(_raw(spark, folder), threshold).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def column_kinds(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +56,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for a written intermediate table, under the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/tables/{name}"
+
+
+def output_path(spark: SparkSession, name: str) -> str:
+    """A new path under the checkpoint folder, so that no run replaces another's result."""
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A path that later sessions with the same checkpoint folder find again.
+
+    Spark gives each session a folder of its own below the configured one;
+    this path lies beside those.
+    """
+    return f"{checkpoint_dir(spark).rstrip('/').rpartition('/')[0]}/lasting/{name}"

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tractlab import presets
 from tractlab.functions.columns import desert_rule
 from tractlab.operators.compare import with_rate
-from tractlab.session import scratch_path
+from tractlab.session import lasting_path
 
 KEY = presets.KEY
 COUNTY = presets.COUNTY
@@ -68,9 +68,13 @@ def run_county_rates(
 
 
 def county_desert_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """County desert counts and rates, with the tract table read as a stream."""
+    """County desert counts and rates, with the tract table read as a stream.
+
+    Progress is kept per source folder and survives the session: a later run
+    reads only files that arrived since.
+    """
     source = f"{folder.rstrip('/')}/tract_atlas*.parquet"
     schema = spark.read.parquet(f"{folder.rstrip('/')}/tract_atlas.parquet").schema
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    base = scratch_path(spark, f"county_rate_stream_{tag}")
+    base = lasting_path(spark, f"county_rate_stream_{tag}")
     return run_county_rates(spark, source, schema, f"{base}/checkpoint", f"{base}/table")
