@@ -17,7 +17,7 @@ _SHIFT = np.uint64(29)
 class WordHashes(dict):
     """Hash of each word seen so far; emptied when it holds ``limit`` words."""
 
-    def __init__(self, limit: int = 200_000):
+    def __init__(self, limit: int = 100_000):
         super().__init__()
         self.limit = limit
 
@@ -60,7 +60,7 @@ def shingle_set(text: str | None, size: int, known: WordHashes) -> np.ndarray:
 class ShingleSets(dict):
     """Shingle set of each text seen lately; emptied at ``limit`` hashes."""
 
-    def __init__(self, size: int, limit: int = 4_000_000):
+    def __init__(self, size: int, limit: int = 1_000_000):
         super().__init__()
         self.size, self.limit, self.held = size, limit, 0
         self.known = WordHashes()
