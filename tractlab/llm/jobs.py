@@ -41,7 +41,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     path = new_path(pages, "archives")
     write_archives(pages, path)
-    page = lambda record: F.nullif(F.regexp_extract(record, "([^:]*)$", 1), F.lit("")).cast("long")
+
+    def page(record: str) -> Column:
+        return F.nullif(F.regexp_extract(record, "([^:]*)$", 1), F.lit("")).cast("long")
+
     return read_archives(spark, path, with_payload=False).select(
         page("record_id").alias("page_id"),
         "payload_bytes",
