@@ -21,6 +21,20 @@ def test_csv_round_trip_keeps_awkward_values(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_plain_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    path = str(tmp_path / "out")
+    df = spark.range(1_500_000).selectExpr("id", "id * 2 AS twice").coalesce(1)
+    csv_sink(df, path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        plain = csv_scan(spark, path, schema=df.schema, multi_line=False)
+        assert plain.rdd.getNumPartitions() > 1
+        assert csv_scan(spark, path, schema=df.schema).rdd.getNumPartitions() == 1
+        assert plain.selectExpr("count(*)", "sum(twice)").first() == (1_500_000, 1_500_000 * 1_499_999)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_tract_table_csv_round_trip_is_exact(spark, which):
     from tests.conftest import data_root
