@@ -133,3 +133,25 @@ def test_tiered_cleaning_agrees_with_its_parts(spark, which):
     assert got.count() == fills.count()
     assert got.where(F.abs(F.col("value") - F.col("after"))
                      > 1e-9 * F.greatest(F.lit(1.0), F.abs("value"))).count() == 0
+
+
+@pytest.mark.parametrize("width", [1, 2])
+def test_knn_compares_pairs_in_line_with_rows(spark, width):
+    """Ten times the donors and queries give about ten times the compared pairs."""
+
+    def compared(n):
+        spread = [F.exp(4 * F.rand(seed)) for seed in range(width)]
+        points = spark.range(2 * n).select(
+            F.lit(0).alias("_search"), F.lit(width).alias("_q"), F.array(*spread).alias("_x"),
+            F.when(F.col("id") < n, F.col("id")).alias("_dkey"), F.col("id").cast("double").alias("_dval"))
+        placed = knn.packed(points, ["_search"], width, 10).checkpoint()
+        donors, queries = placed.where("_dkey is not null"), placed.where("_dkey is null")
+        pairs = knn.beside(queries, donors, ["_search"])
+        if width == 1:
+            return pairs.count()
+        best = knn.nearest(pairs, ["_search"], width, 5)
+        return pairs.count() + knn.within_reach(best, donors, ["_search"], width, width, 5).count()
+
+    few, many = compared(2_000), compared(20_000)
+    assert few < 100 * 2_000
+    assert many < 13 * few

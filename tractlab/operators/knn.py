@@ -9,18 +9,17 @@ the column mean (or, when searching within blocks, the block mean first).
 
 How it runs on Spark:
 
-* Rows are split by their pattern of present columns. For a recipient
-  pattern S lacking c and a donor pattern P holding c, the distance lives in
-  the subspace S & P, scaled by p / |S & P| when squared; each such pair of
-  patterns is one *sub-problem*, and all of them run in the same jobs.
-* Each sub-problem gets a grid whose cell edges are approximate quantiles of
-  the donors' coordinates, so cells hold a bounded number of donors however
-  the values are distributed.
-* A query point is joined only to donors in the cells within ``R`` of its
-  own. Its k best candidates are exact once the k-th distance is smaller
-  than the distance to the edge of the searched block, or once the block
-  covers the whole grid; unresolved points go to the next round with a
-  wider block. Rounds are checkpointed.
+* Rows are split by their pattern of present columns. For recipients of one
+  pattern that lack c, all donors that share the same columns with them form a
+  *search*; every search runs in the same jobs.
+* The donors of a search are sorted into leaves of 2k neighbouring points
+  (sort-tile-recursive packing, Leutenegger et al., 1997): slabs along the first
+  column, slabs along the next one inside them, and so on. Leaves keep their
+  size however many donors there are and however their values are spread.
+* A query point meets the donors of its own leaf and of the leaves beside it. On
+  one column these hold its k nearest donors for certain. On several columns
+  their k-th distance is a reach: the point then descends a tree of bounding
+  boxes over the leaves, and only boxes within its reach are opened.
 * Identical donor points keep only their k smallest keys, and identical
   query points are searched once, so a value shared by a large share of
   rows neither multiplies the join nor lands in one task.
@@ -33,10 +32,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractlab.operators.sorting import running_counts
 from tractlab.session import checkpoint_dir
 
-_INF = float("inf")
-_QUANTILE_STEPS = 1024
+#: Boxes that one box of the next level holds.
+_CHILDREN = 16
 
 
 def _mask(columns: Sequence[str]) -> Column:
@@ -46,37 +46,16 @@ def _mask(columns: Sequence[str]) -> Column:
     return m
 
 
-def _subproblems(masks: Sequence[int], p: int) -> list[tuple[int, int, int, int, list[int]]]:
-    """(sub, column index, recipient mask, donor mask, dims) for the patterns present."""
-    subs = []
+def _searches(masks: Sequence[int], p: int) -> list[tuple[int, int, int, list[int], list[int]]]:
+    """(search, column, recipient mask, shared columns, donor masks) for the patterns present."""
+    donors: dict[tuple[int, int, int], list[int]] = {}
     for c in range(p):
-        bit = 1 << c
         for s in masks:
-            if s & bit or s == 0:
-                continue
             for d in masks:
-                if not d & bit or not s & d:
-                    continue
-                q = s & d
-                dims = [i for i in range(p) if q >> i & 1]
-                subs.append((len(subs), c, s, d, dims))
-    return subs
-
-
-def _grid_steps(donors: int, dims: int, k: int) -> int:
-    """Cells per dimension: about 4k donors per cell, a power of two, at most 1024."""
-    if donors <= 0:
-        return 1
-    per_dim = (donors / (4.0 * k)) ** (1.0 / max(dims, 1))
-    steps = 1
-    while steps * 2 <= per_dim and steps < _QUANTILE_STEPS:
-        steps *= 2
-    return steps
-
-
-def _dist2(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)),
-                       F.lit(0.0), lambda acc, x: acc + x)
+                if not s >> c & 1 and d >> c & 1 and s & d:
+                    donors.setdefault((c, s, s & d), []).append(d)
+    return [(i, c, s, [j for j in range(p) if shared >> j & 1], found)
+            for i, ((c, s, shared), found) in enumerate(donors.items())]
 
 
 def knn_fill(
@@ -85,8 +64,6 @@ def knn_fill(
     columns: Sequence[str],
     k: int = 5,
     block: Sequence[str] = (),
-    accuracy: int = 10000,
-    max_rounds: int = 16,
 ) -> DataFrame:
     """(key, column, value) for every gap in ``columns``, filled by exact KNN.
 
@@ -97,8 +74,7 @@ def knn_fill(
     cols = list(columns)
     block = list(block)
     p = len(cols)
-    spark = df.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(df.sparkSession)
 
     base = df.select(key, *block, *[F.col(f"`{c}`").cast("double").alias(c) for c in cols])
     base = base.select(key, *block, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in cols])
@@ -107,24 +83,22 @@ def knn_fill(
     # Several jobs below read these few columns; write them once.
     base = base.checkpoint(eager=True)
 
-    masks = sorted(r[0] for r in base.select("_mask").distinct().collect())
-    subs = _subproblems(masks, p)
+    # At most 2^p patterns, whatever the number of rows.
+    searches = _searches(sorted(r[0] for r in base.select("_mask").distinct().collect()), p)
     gaps = (base.select(key, *block, "_mask",
                         F.posexplode(F.array(*[F.col(c).isNull() for c in cols])).alias("_c", "_gap"))
             .where("_gap").drop("_gap"))
 
     found = None
-    if subs and block:
+    if searches and block:
         has_block = F.lit(True)
         for b in block:
             has_block = has_block & F.col(b).isNotNull()
         blocked = base.where(has_block)
-        found = _search(spark, blocked, blocked, key, block, subs, p, k, accuracy, max_rounds)
-        loose = base.where(~has_block)
-        found = found.unionByName(
-            _search(spark, base, loose, key, [], subs, p, k, accuracy, max_rounds))
-    elif subs:
-        found = _search(spark, base, base, key, [], subs, p, k, accuracy, max_rounds)
+        found = _search(blocked, blocked, key, block, searches, p, k)
+        found = found.unionByName(_search(base, base.where(~has_block), key, [], searches, p, k))
+    elif searches:
+        found = _search(base, base, key, [], searches, p, k)
 
     col_means = base.agg(*[F.avg(c).alias(f"_mean{i}") for i, c in enumerate(cols)])
     means = col_means.select(F.posexplode(F.array(*[F.col(f"_mean{i}") for i in range(p)]))
@@ -147,145 +121,115 @@ def knn_fill(
         F.coalesce(F.col("_knn"), fallback).alias("value"))
 
 
-def _search(spark, donor_rows, recipient_rows, key, block, subs, p, k, accuracy, max_rounds) -> DataFrame:
-    """(key, _c, _knn): the mean over the k nearest donors, where donors exist.
-
-    Coordinates stay unscaled; squared distances are multiplied by p / m,
-    the sub-problem's ``_scale2``, so equal distances compare equal.
-    """
-    maxq = max(len(s[4]) for s in subs)
-    rows = []
-    for sub, c, s, d, dims in subs:
-        padded = dims + [-1] * (maxq - len(dims))
-        rows.append((sub, c, s, d, padded, p / len(dims), len(dims)))
-    subs_df = spark.createDataFrame(
-        rows, "_sub int, _c int, _s int, _d int, _dims array<int>, _scale2 double, _q int")
-
-    def coords(df):
-        return df.withColumn("_x", F.transform(
-            "_dims", lambda dim: F.when(dim < 0, F.lit(0.0)).otherwise(
-                F.element_at("_vals", dim + 1))))
-
-    donors = coords(donor_rows.join(F.broadcast(subs_df), donor_rows["_mask"] == subs_df["_d"])).select(
-        "_sub", *block, F.col(key).alias("_dkey"), "_x",
-        F.element_at("_vals", F.col("_c") + 1).alias("_dval"))
+def _search(donor_rows, recipient_rows, key, block, searches, p, k) -> DataFrame:
+    """(key, _c, _knn): the mean over the k nearest donors, where donors exist."""
+    width = max(len(shared) for _, _, _, shared, _ in searches)
+    # Searches on fewer columns get constant ones in front.
+    rows = [(i, c, s, [-1] * (width - len(shared)) + shared, len(shared), donors)
+            for i, c, s, shared, donors in searches]
+    spaces = donor_rows.sparkSession.createDataFrame(
+        rows, "_search int, _c int, _s int, _dims array<int>, _q int, _donors array<int>")
+    group = ["_search", *block]
+    point = F.transform("_dims", lambda d: F.when(d < 0, 0.0).otherwise(F.get("_vals", d)))
+
+    donors = donor_rows.join(spaces.withColumn("_mask", F.explode("_donors")), "_mask").select(
+        *group, "_q", point.alias("_x"), F.col(key).alias("_dkey"),
+        F.get("_vals", F.col("_c")).alias("_dval"))
     # Identical donor points: only the k smallest keys can ever be chosen.
-    same_point = Window.partitionBy("_sub", *block, "_x").orderBy("_dkey")
-    donors = (donors.withColumn("_r", F.row_number().over(same_point))
-              .where(F.col("_r") <= k).drop("_r").checkpoint(eager=True))
-
-    recips = coords(recipient_rows.join(F.broadcast(subs_df), recipient_rows["_mask"] == subs_df["_s"])).select(
-        "_sub", "_c", *block, key, "_x", "_scale2")
-
-    # Grid edges per (sub-problem, block): approximate quantiles of each
-    # dimension's donor coordinates, about 4k donors per cell. One grouped
-    # aggregate; the grid has a row per (sub-problem, block) and is joined.
-    gk = ["_sub", *block]
-    probs = [i / _QUANTILE_STEPS for i in range(1, _QUANTILE_STEPS)]
-    sizes = donors.groupBy(*gk).agg(F.count(F.lit(1)).alias("_n"))
-    quants = (donors.select(*gk, F.posexplode("_x").alias("_dim", "_v"))
-              .groupBy(*gk, "_dim").agg(F.percentile_approx("_v", probs, accuracy).alias("_qs")))
-    with_q = quants.join(sizes, gk).join(F.broadcast(subs_df.select("_sub", "_q")), "_sub")
-    per_dim = F.pow(F.col("_n") / F.lit(4.0 * k), F.lit(1.0) / F.col("_q"))
-    steps = F.least(F.lit(_QUANTILE_STEPS), F.greatest(F.lit(1), F.pow(
-        F.lit(2.0), F.floor(F.log2(F.greatest(per_dim, F.lit(1.0))))).cast("int")))
-    stride = (F.lit(_QUANTILE_STEPS) / steps).cast("int")
-    picked = F.array_sort(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(steps - 1, F.lit(1))),
-        lambda j: F.element_at("_qs", j * stride))))
-    edges_q = with_q.where(F.col("_dim") < F.col("_q")).select(
-        *gk, "_dim", F.when(steps > 1, picked).otherwise(F.array().cast("array<double>")).alias("_e"))
-    empty = F.array().cast("array<double>")
-    grid = edges_q.groupBy(*gk).agg(*[
-        F.coalesce(F.max(F.when(F.col("_dim") == d, F.col("_e"))), empty).alias(f"_e{d}")
-        for d in range(maxq)]).select(*gk, F.array(*[F.col(f"_e{d}") for d in range(maxq)]).alias("_edges"))
-    grid = grid.checkpoint(eager=True)
-
-    def cells(df):
-        return df.withColumn("_cell", F.transform(
-            F.sequence(F.lit(0), F.lit(maxq - 1)),
-            lambda dim: F.size(F.filter(F.element_at("_edges", dim + 1),
-                                        lambda e: e <= F.element_at("_x", dim + 1)))))
-
-    donors = cells(donors.join(grid, gk)).drop("_edges")
-    # A block without donors has no grid; its points are resolved at once.
-    queries = recips.select("_sub", *block, "_x", "_scale2").distinct().join(grid, gk, "left")
-    queries = cells(queries.withColumn("_edges", F.coalesce(
-        F.col("_edges"), F.array(*[F.array().cast("array<double>") for _ in range(maxq)]))))
-
-    results = []
-    pending = queries
-    radius = 1
-    for _ in range(max_rounds):
-        pending = pending.checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        hits, status = _round(pending, donors, block, k, radius, maxq)
-        hits = hits.checkpoint(eager=True)
-        status = status.checkpoint(eager=True)
-        done = status.where("_done").select("_sub", *block, "_x")
-        results.append(hits.join(done, ["_sub", *block, "_x"], "left_semi"))
-        pending = (pending.join(status.where(~F.col("_done")).select("_sub", *block, "_x"),
-                                ["_sub", *block, "_x"], "left_semi"))
-        radius = 2 * radius + 1
-    else:
-        raise RuntimeError("nearest-neighbour search did not converge")
-
-    if not results:
-        return recips.select(key, "_c", F.lit(None).cast("double").alias("_knn")).limit(0)
-    best = results[0]
-    for extra in results[1:]:
-        best = best.unionByName(extra)
-    joined = recips.join(best, ["_sub", *block, "_x"])
-    order = Window.partitionBy(key, "_c").orderBy("_d2", "_dkey")
-    top = joined.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
-    return top.groupBy(key, "_c").agg(F.avg("_dval").alias("_knn"))
-
-
-def _round(pending, donors, block, k, radius, maxq):
-    """Candidates within ``radius`` cells, their k best, and which points are exact."""
-    q = pending
-    for dim in range(maxq):
-        top_cell = F.size(F.element_at("_edges", dim + 1))
-        own = F.element_at("_cell", dim + 1)
-        q = q.withColumn(f"_n{dim}", F.explode(F.sequence(
-            F.greatest(own - radius, F.lit(0)), F.least(own + radius, top_cell))))
-    q = q.withColumn("_ncell", F.array(*[F.col(f"_n{d}") for d in range(maxq)]))
-    cand = q.select("_sub", *block, "_x", "_scale2", "_ncell").join(
-        donors.select("_sub", *block, F.col("_cell").alias("_ncell"),
-                      F.col("_x").alias("_dx"), "_dkey", "_dval"),
-        ["_sub", *block, "_ncell"])
-    cand = cand.withColumn("_d2", F.col("_scale2") * _dist2("_x", "_dx"))
-    best = Window.partitionBy("_sub", *block, "_x").orderBy("_d2", "_dkey")
-    hits = (cand.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k)
-            .select("_sub", *block, "_x", "_dkey", "_dval", "_d2"))
-    summary = hits.groupBy("_sub", *block, "_x").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.max("_d2").alias("_kth"))
-
-    def margin(dim):
-        edges = F.element_at("_edges", dim + 1)
-        own = F.element_at("_cell", dim + 1)
-        x = F.element_at("_x", dim + 1)
-        lo_b = own - radius
-        hi_b = own + radius
-        lower = F.when(lo_b >= 1, F.element_at(edges, F.greatest(lo_b, F.lit(1))))
-        upper = F.when(hi_b <= F.size(edges) - 1, F.element_at(edges, F.least(hi_b + 1, F.size(edges))))
-        m = F.least(F.coalesce(x - lower, F.lit(_INF)), F.coalesce(upper - x, F.lit(_INF)))
-        return F.when(F.size(edges) == 0, F.lit(_INF)).otherwise(m)
-
-    def covered(dim):
-        edges = F.element_at("_edges", dim + 1)
-        own = F.element_at("_cell", dim + 1)
-        return (own - radius <= 0) & (own + radius >= F.size(edges))
-
-    least_margin = F.least(*[margin(d) for d in range(maxq)]) if maxq > 1 else margin(0)
-    all_covered = covered(0)
-    for d in range(1, maxq):
-        all_covered = all_covered & covered(d)
-    status = (pending.join(summary, ["_sub", *block, "_x"], "left")
-              .withColumn("_cnt", F.coalesce("_cnt", F.lit(0)))
-              .withColumn("_done", all_covered | (
-                  (F.col("_cnt") >= k)
-                  & (F.col("_kth") < F.col("_scale2") * least_margin * least_margin)))
-              .select("_sub", *block, "_x", "_done"))
-    return hits, status
+    same_point = Window.partitionBy(*group, "_x").orderBy("_dkey")
+    donors = donors.withColumn("_r", F.row_number().over(same_point)).where(F.col("_r") <= k).drop("_r")
+    recipients = recipient_rows.join(spaces.withColumnRenamed("_s", "_mask"), "_mask").select(
+        key, "_c", *group, "_q", point.alias("_x"))
+    queries = recipients.select(*group, "_q", "_x").distinct()
+
+    placed = packed(donors.unionByName(queries, allowMissingColumns=True), group, width, 2 * k)
+    donors, queries = placed.where("_dkey is not null"), placed.where("_dkey is null")
+    best = nearest(beside(queries, donors, group), group, p, k)
+    if width > 1:
+        best = nearest(within_reach(best, donors, group, width, p, k), group, p, k)
+
+    # A recipient has one search per set of columns that it shares with donors.
+    merged = recipients.join(best, [*group, "_x"]).groupBy(key, "_c").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list("_best"))), 1, k).alias("_best"))
+    total = F.aggregate("_best", F.lit(0.0), lambda acc, b: acc + b["_dval"])
+    return merged.select(key, "_c", (total / F.size("_best")).alias("_knn"))
+
+
+def packed(points: DataFrame, group: Sequence[str], width: int, leaf: int) -> DataFrame:
+    """Add the leaf number ``_leaf`` of each donor, and of the place where each query falls.
+
+    ``points`` holds donors and queries, which have no ``_dkey``, at ``_x``, an
+    array of ``width`` coordinates of which the last ``_q`` count. Leaves are
+    numbered per group from 0 and hold ``leaf`` donors each but for the last.
+    """
+    donor = F.col("_dkey").isNotNull()
+    slabs: list[str] = []
+    for i in range(width - 1):
+        order = [F.get("_x", F.lit(i)), F.col("_dkey")]
+        points = running_counts(points, [*group, *slabs], order, donor)
+        if i == 0:
+            points = points.withColumn("_n", F.col("total")).where("_n > 0")
+        side = F.ceil(F.pow(F.col("_n") / leaf, 1 / F.col("_q")))
+        rest = width - 1 - i
+        slab = F.when(F.col("_q") <= rest, 0).otherwise(F.floor(F.col("before") / (leaf * F.pow(side, F.lit(rest)))))
+        slabs.append(f"_slab{i}")
+        points = points.withColumn(slabs[-1], slab).drop("before", "total")
+    order = [*map(F.col, slabs), F.get("_x", F.lit(width - 1)), F.col("_dkey")]
+    points = running_counts(points, group, order, donor)
+    return points.withColumn("_leaf", F.floor(F.col("before") / leaf)).drop("before", "total", "_n", *slabs)
+
+
+def beside(queries: DataFrame, donors: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each query with the donors of its own leaf and of the two beside it."""
+    around = queries.select(*group, "_q", "_x", F.explode(
+        F.sequence(F.col("_leaf") - 1, F.col("_leaf") + 1)).alias("_leaf"))
+    return _with_donors(around, donors, group)
+
+
+def within_reach(
+    best: DataFrame, donors: DataFrame, group: Sequence[str], width: int, p: int, k: int
+) -> DataFrame:
+    """Each query with the donors of all leaves that are no farther than its k-th best so far."""
+    lows = [F.min(F.get("_x", F.lit(i))) for i in range(width)]
+    highs = [F.max(F.get("_x", F.lit(i))) for i in range(width)]
+    boxes = donors.groupBy(*group, "_leaf").agg(F.array(*lows).alias("_low"), F.array(*highs).alias("_high"))
+    levels = [boxes.checkpoint(eager=True)]
+    last = levels[0].agg(F.max("_leaf")).first()[0] or 0
+    while last > 0:
+        last //= _CHILDREN
+        lows = [F.min(F.get("_low", F.lit(i))) for i in range(width)]
+        highs = [F.max(F.get("_high", F.lit(i))) for i in range(width)]
+        levels.append(levels[-1].groupBy(*group, F.floor(F.col("_leaf") / _CHILDREN).alias("_leaf"))
+                      .agg(F.array(*lows).alias("_low"), F.array(*highs).alias("_high")))
+
+    reach = F.coalesce(F.get("_best", F.lit(k - 1))["_d2"], F.lit(float("inf")))
+    opened = best.select(*group, "_q", "_x", reach.alias("_reach"), F.lit(0).cast("long").alias("_leaf"))
+    closest = F.zip_with("_x", F.zip_with("_low", "_high", lambda lo, hi: F.struct(lo.alias("lo"), hi.alias("hi"))),
+                         lambda x, b: F.greatest(b["lo"], F.least(b["hi"], x)))
+    for level in reversed(levels[:-1]):
+        inner = level.withColumnRenamed("_leaf", "_inner").withColumn(
+            "_leaf", F.floor(F.col("_inner") / _CHILDREN))
+        opened = (opened.join(inner, [*group, "_leaf"])
+                  .where(_distance2(F.col("_x"), closest, p) <= F.col("_reach"))
+                  .select(*group, "_q", "_x", "_reach", F.col("_inner").alias("_leaf")))
+    return _with_donors(opened, donors, group)
+
+
+def _with_donors(queries: DataFrame, donors: DataFrame, group: Sequence[str]) -> DataFrame:
+    return queries.join(
+        donors.select(*group, "_leaf", F.col("_x").alias("_dx"), "_dkey", "_dval"), [*group, "_leaf"])
+
+
+def _distance2(a: Column, b: Column, p: int) -> Column:
+    """The squared distance, scaled from the ``_q`` columns compared to all p."""
+    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
+    return F.lit(float(p)) / F.col("_q") * F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x)
+
+
+def nearest(pairs: DataFrame, group: Sequence[str], p: int, k: int) -> DataFrame:
+    """Per query point its k nearest donors as ``_best``, nearest first."""
+    ranked = pairs.withColumn("_d2", _distance2(F.col("_x"), F.col("_dx"), p))
+    order = Window.partitionBy(*group, "_q", "_x").orderBy("_d2", "_dkey")
+    top = ranked.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k)
+    return top.groupBy(*group, "_q", "_x").agg(
+        F.array_sort(F.collect_list(F.struct("_d2", "_dkey", "_dval"))).alias("_best"))

@@ -10,40 +10,55 @@ from pyspark.sql import functions as F
 from tractlab.session import checkpoint_dir
 
 
-def group_positions(
+def running_counts(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    out: str = "position",
+    counted: Column,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add the 1-based place of each row within its group, in ``order``.
+    """Add ``before`` and ``total``: the counted rows earlier in the row's group, and in all of it.
 
     ``order`` must make the order total within a group. A window partitioned
     by the group alone would put a large group in one task. Instead the
     rows are range-partitioned on (group, order), checkpointed so partition
-    numbers survive a recomputation, numbered inside each (group, partition)
+    numbers survive a recomputation, counted inside each (group, partition)
     chunk, and shifted by the sizes of the group's earlier chunks, a table
     with at most (groups + partitions) rows.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    keys = list(keys)
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    gkeys = keys or ["_g"]
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = list(keys) or ["_g"]
     base = df if keys else df.withColumn("_g", F.lit(0))
-    ranged = (base.repartitionByRange(nparts, *[F.col(k) for k in gkeys], *order)
+    ranged = (base.withColumn("_one", counted.cast("int"))
+              .repartitionByRange(parts, *[F.col(k) for k in groups], *order)
               .withColumn("_p", F.spark_partition_id())
               .checkpoint(eager=True))
-    sizes = ranged.groupBy(*gkeys, "_p").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*gkeys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*gkeys, "_p", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"))
-    local = F.row_number().over(Window.partitionBy(*gkeys, "_p").orderBy(*order))
-    res = (ranged.withColumn("_local", local)
-           .join(offsets, [*gkeys, "_p"])
-           .withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint"))
-           .drop("_p", "_local", "_off"))
-    return res if keys else res.drop("_g")
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = ranged.groupBy(*groups, "_p").agg(F.sum("_one").alias("_size")).select(
+        *groups, "_p", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(group).alias("total"))
+    inside = Window.partitionBy(*groups, "_p").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1)
+    counts = (ranged.withColumn("_inside", F.coalesce(F.sum("_one").over(inside), F.lit(0)))
+              .join(chunks, [*groups, "_p"])
+              .withColumn("before", F.col("_offset") + F.col("_inside"))
+              .drop("_one", "_p", "_inside", "_offset"))
+    return counts if keys else counts.drop("_g")
+
+
+def group_positions(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    out: str = "position",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add the 1-based place of each row within its group, in ``order``."""
+    counts = running_counts(df, keys, order, F.lit(True), partitions)
+    return counts.withColumn(out, F.col("before") + 1).drop("before", "total")
 
 
 def global_positions(
