@@ -9,8 +9,8 @@ from tractlab.operators.quantiles import exact_quantiles
 from tractlab.operators.sorting import global_positions, group_positions
 
 
-@pytest.mark.parametrize("group_limit", [10**9, 500, 0])
-def test_exact_quantiles_match_numpy_with_a_hot_group(spark, group_limit):
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_exact_quantiles_match_numpy_with_a_hot_group(spark, partitions):
     rng = np.random.default_rng(7)
     rows = []
     for i in range(3000):
@@ -20,7 +20,8 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark, group_limit):
     rows += [("lonely", 4.0), ("nulls", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     probs = [0.25, 0.5, 0.75]
-    got = {r["g"]: (r["q0"], r["q1"], r["q2"]) for r in exact_quantiles(df, ["g"], "v", probs, partitions=6, group_limit=group_limit).collect()}
+    found = exact_quantiles(df, ["g"], "v", probs, partitions=partitions).collect()
+    got = {r["g"]: (r["q0"], r["q1"], r["q2"]) for r in found}
     groups = {}
     for g, v in rows:
         if v is not None:

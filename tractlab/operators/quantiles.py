@@ -2,33 +2,20 @@
 
 Spark's exact ``percentile`` merges every distinct value of a group in a
 single buffer, which fails when one group holds a large share of a very big
-table. Here a quantile is found by rank instead:
-
-1. count each distinct (group, value) pair (map-side combined);
-2. range-partition those pairs on (group, value), so a large group spans
-   several partitions, and checkpoint the result so the partition numbers
-   are fixed even if an executor is lost and the data is recomputed;
-3. number the values inside each (group, partition) chunk, and each chunk
-   inside its group, from small per-chunk totals;
-4. look up the values at the two ranks around ``p * (n - 1)`` and
-   interpolate linearly between them.
-
-Every step works on bounded pieces: a chunk is at most one partition, and
-the per-chunk table has at most (groups + partitions) rows.
-
-Groups no larger than ``group_limit`` values take the direct route, Spark's
-exact ``percentile`` aggregate, whose buffer is then bounded by that limit;
-only the larger groups go through the rank search.
+table. Here a quantile is found by rank instead: distinct (group, value) pairs
+are counted, each pair gets the number of smaller values in its group
+(`sorting.running_counts`), and the pairs that cover the two ranks around
+``p * (n - 1)`` give the quantile by linear interpolation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractlab.session import checkpoint_dir
+from tractlab.operators.sorting import running_counts
 
 
 def exact_quantiles(
@@ -38,7 +25,6 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     partitions: int | None = None,
-    group_limit: int = 1_000_000,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``value`` per group.
 
@@ -51,87 +37,21 @@ def exact_quantiles(
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     if len(names) != len(probs):
         raise ValueError("one name per probability")
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-
-    grouped = bool(keys)
-    gkeys = keys if grouped else ["_g"]
-    v = F.col(value).cast("double")
-    base = df.select(*(F.col(k) for k in keys), v.alias("_v"))
-    if not grouped:
-        base = base.withColumn("_g", F.lit(0))
-    cond = F.col("_v").isNotNull() & ~F.isnan("_v")
-    for k in gkeys:
-        cond = cond & F.col(k).isNotNull()
-    values = base.where(cond)
-    sizes = values.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("_size"))
-    large = sizes.where(F.col("_size") > group_limit).select(*gkeys)
-    small = values.join(large, gkeys, "left_anti") if not large.isEmpty() else None
-    if small is None:
-        direct = _direct(values, gkeys, probs, names)
-        return direct.drop("_g") if not grouped else direct
-    direct = _direct(small, gkeys, probs, names)
-    ranked = _by_rank(spark, values.join(large, gkeys, "left_semi"), gkeys, probs, names, partitions)
-    both = direct.unionByName(ranked)
-    return both.drop("_g") if not grouped else both
-
-
-def _direct(values: DataFrame, gkeys, probs, names) -> DataFrame:
-    """Spark's exact percentile per group (for groups of bounded size)."""
-    q = F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]))
-    out = values.groupBy(*gkeys).agg(q.alias("_qs"))
-    return out.select(*gkeys, *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
-
-
-def _by_rank(spark, values: DataFrame, gkeys, probs, names, partitions) -> DataFrame:
-    """The rank search described in the module docstring."""
-    freq = values.groupBy(*gkeys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-
-    nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (freq.repartitionByRange(nparts, *gkeys, "_v")
-              .withColumn("_p", F.spark_partition_id())
-              .checkpoint(eager=True))
-
-    before = Window.partitionBy(*gkeys, "_p").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-
-    chunk_before = Window.partitionBy(*gkeys).orderBy("_p").rowsBetween(
-        Window.unboundedPreceding, -1)
-    chunks = (ranged.groupBy(*gkeys, "_p").agg(F.sum("_c").alias("_cn"))
-              .withColumn("_start", F.coalesce(F.sum("_cn").over(chunk_before), F.lit(0))))
-    totals = chunks.groupBy(*gkeys).agg(F.sum("_cn").alias("_n"))
-
-    wanted = F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"))
-        for i, p in enumerate(probs)
-    ])
-    targets = (totals.select(*gkeys, "_n", F.explode(wanted).alias("_t"))
-               .select(*gkeys, F.col("_t.i").alias("_i"),
-                       (F.col("_t.p") * (F.col("_n") - 1)).alias("_pos")))
-    ends = F.array(
-        F.struct(F.lit(0).alias("hi"), F.floor("_pos").cast("bigint").alias("r")),
-        F.struct(F.lit(1).alias("hi"), F.ceil("_pos").cast("bigint").alias("r")),
-    )
-    ranks = (targets.select(*gkeys, "_i", "_pos", F.explode(ends).alias("_e"))
-             .select(*gkeys, "_i", "_pos", F.col("_e.hi").alias("_hi"),
-                     F.col("_e.r").alias("_rank")))
-    located = (ranks.join(chunks, gkeys)
-               .where((F.col("_rank") >= F.col("_start"))
-                      & (F.col("_rank") < F.col("_start") + F.col("_cn")))
-               .select(*gkeys, "_p", "_start", "_i", "_pos", "_hi", "_rank"))
-    first_rank = F.col("_start") + F.col("_before")
-    hits = (local.join(located, [*gkeys, "_p"])
-            .where((F.col("_rank") >= first_rank)
-                   & (F.col("_rank") < first_rank + F.col("_c"))))
-    pairs = hits.groupBy(*gkeys, "_i").agg(
-        F.max(F.when(F.col("_hi") == 0, F.col("_v"))).alias("_lo_v"),
-        F.max(F.when(F.col("_hi") == 1, F.col("_v"))).alias("_hi_v"),
-        F.max("_pos").alias("_pos"))
-    frac = F.col("_pos") - F.floor("_pos")
-    interp = F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * frac
-    quant = pairs.select(*gkeys, "_i", F.when(frac == 0, F.col("_lo_v")).otherwise(interp).alias("_q"))
-    return quant.groupBy(*gkeys).agg(*[
-        F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name)
-        for i, name in enumerate(names)
-    ])
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(~F.isnan("_v"))
+    counts = values.dropna().groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = running_counts(counts, keys, [F.col("_v")], F.col("_c"), partitions)
+
+    def at(rank: Column) -> Column:
+        covered = (F.col("before") <= rank) & (rank < F.col("before") + F.col("_c"))
+        return F.max(F.when(covered, F.col("_v")))
+
+    ends = []
+    for i, p in enumerate(probs):
+        place = F.lit(float(p)) * (F.col("total") - 1)
+        ends += [at(F.floor(place)).alias(f"_low{i}"), at(F.ceil(place)).alias(f"_high{i}"),
+                 F.max(place - F.floor(place)).alias(f"_part{i}")]
+    found = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *ends).where("_rows > 0")
+    low, high, part = ([F.col(f"{name}{i}") for i in range(len(probs))] for name in ("_low", "_high", "_part"))
+    return found.select(*keys, *[
+        F.when(part[i] == 0, low[i]).otherwise(low[i] + (high[i] - low[i]) * part[i]).alias(name)
+        for i, name in enumerate(names)])

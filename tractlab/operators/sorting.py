@@ -17,7 +17,7 @@ def running_counts(
     counted: Column,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``before`` and ``total``: the counted rows earlier in the row's group, and in all of it.
+    """Add ``before`` and ``total``: the sum of ``counted`` over earlier rows of the group, and over all.
 
     ``order`` must make the order total within a group. A window partitioned
     by the group alone would put a large group in one task. Instead the
@@ -31,7 +31,7 @@ def running_counts(
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(keys) or ["_g"]
     base = df if keys else df.withColumn("_g", F.lit(0))
-    ranged = (base.withColumn("_one", counted.cast("int"))
+    ranged = (base.withColumn("_one", counted.cast("bigint"))
               .repartitionByRange(parts, *[F.col(k) for k in groups], *order)
               .withColumn("_p", F.spark_partition_id())
               .checkpoint(eager=True))

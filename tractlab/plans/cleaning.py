@@ -17,7 +17,7 @@ KEY = presets.KEY
 
 def desert_label(spark: SparkSession, folder: str) -> DataFrame:
     """(CensusTract, is_desert) for each distinct tract."""
-    return labelled_tracts(spark, folder).select(KEY, presets.LABEL)
+    return labelled_tracts(spark, folder, [])
 
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,32 +33,32 @@ def select_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Median family income of the desert tracts only."""
-    df = labelled_tracts(spark, folder)
+    df = labelled_tracts(spark, folder, [presets.INCOME])
     return transform.filter_by_class(df, presets.LABEL, 1, [KEY, presets.INCOME])
 
 
 def normalize_key(spark: SparkSession, folder: str) -> DataFrame:
     """The 11-character code of each tract and whether a boundary has it."""
-    tracts = load_tracts(spark, folder).select(KEY)
+    tracts = load_tracts(spark, folder, [])
     return geo.key_matches(tracts, read_boundaries(spark, folder))
 
 
 def sort_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Tracts ranked by poverty rate, highest first, missing rates last."""
-    df = load_tracts(spark, folder).select(KEY, presets.POVERTY)
+    df = load_tracts(spark, folder, [presets.POVERTY])
     order = [F.col(presets.POVERTY).desc_nulls_last(), F.col(KEY).asc()]
     return sorting.global_positions(df, order).select(KEY, presets.POVERTY, "position")
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first and last n tracts in tract-code order."""
-    df = load_tracts(spark, folder)
+    df = load_tracts(spark, folder, [presets.STATE, presets.COUNTY])
     return sorting.preview(df, KEY, [KEY, presets.STATE, presets.COUNTY], n)
 
 
 def attach_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct tract with its boundary, NULL where it has none."""
-    tracts = load_tracts(spark, folder).select(KEY)
+    tracts = load_tracts(spark, folder, [])
     bounds = read_boundaries(spark, folder).select("GEOID", "ALAND", "AWATER", "geometry", "crs")
     return geo.attach_boundaries(tracts, bounds).select(
         KEY, "GEOID", "ALAND", "AWATER", "geometry", "crs")

@@ -23,7 +23,7 @@ FEATURES = list(presets.FEATURES)
 
 
 def _assembled(spark: SparkSession, folder: str) -> DataFrame:
-    df = labelled_tracts(spark, folder)
+    df = labelled_tracts(spark, folder, FEATURES)
     return features.assemble_features(df, KEY, FEATURES, presets.LABEL)
 
 

@@ -11,11 +11,13 @@ from tractlab.operators.transform import recode_values
 from tractlab.plans.common import labelled_tracts
 
 COUNTY = presets.COUNTY
+#: Columns of the income-poverty lines.
+TREND = [presets.INCOME, presets.POVERTY, "LILATracts_halfAnd10"]
 
 
 def class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct tracts in each desert class."""
-    df = labelled_tracts(spark, folder)
+    df = labelled_tracts(spark, folder, [])
     return compare.class_counts(df).select(
         F.col("is_desert").cast("int").alias("is_desert"), "tracts")
 
@@ -31,13 +33,13 @@ def class_count_melt(spark: SparkSession, folder: str) -> DataFrame:
 
 def county_desert_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Desert and non-desert tracts per county and the desert rate in percent."""
-    df = labelled_tracts(spark, folder)
+    df = labelled_tracts(spark, folder, [COUNTY])
     return compare.with_rate(compare.group_class_counts(df, COUNTY))
 
 
 def state_county_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Desert counts and rate per (State, County), keeping namesakes apart."""
-    df = labelled_tracts(spark, folder)
+    df = labelled_tracts(spark, folder, [presets.STATE, COUNTY])
     return compare.with_rate(compare.group_class_counts(df, [presets.STATE, COUNTY]))
 
 
@@ -55,13 +57,13 @@ def top_counties_by_count(spark: SparkSession, folder: str, k: int = 10) -> Data
 
 def county_mean_poverty(spark: SparkSession, folder: str) -> DataFrame:
     """Unweighted mean poverty rate per county."""
-    df = labelled_tracts(spark, folder)
+    df = labelled_tracts(spark, folder, [COUNTY, presets.POVERTY])
     return compare.group_mean(df, COUNTY, presets.POVERTY, "mean_poverty")
 
 
 def county_median_income(spark: SparkSession, folder: str) -> DataFrame:
     """Median family income per county, rounded half to even."""
-    df = labelled_tracts(spark, folder)
+    df = labelled_tracts(spark, folder, [COUNTY, presets.INCOME])
     return compare.group_median(df, COUNTY, presets.INCOME, "median_income")
 
 
@@ -79,7 +81,7 @@ def top_counties_by_income(spark: SparkSession, folder: str, k: int = 10) -> Dat
 
 def county_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Tract count, desert counts and rate, mean poverty and median income per county."""
-    df = labelled_tracts(spark, folder)
+    df = labelled_tracts(spark, folder, [COUNTY, presets.POVERTY, presets.INCOME])
     base = df.where(F.col(COUNTY).isNotNull())
     counts = base.groupBy(COUNTY).agg(
         F.count(F.lit(1)).alias("tracts"),
@@ -94,22 +96,22 @@ def county_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean income, no-vehicle share and food-aid share per desert class."""
-    return compare.class_means_long(labelled_tracts(spark, folder))
+    return compare.class_means_long(labelled_tracts(spark, folder, presets.CLASS_MEASURES))
 
 
 def class_side_by_side(spark: SparkSession, folder: str) -> DataFrame:
     """The two classes' means of each measure, one column per class."""
-    return compare.class_side_by_side(labelled_tracts(spark, folder))
+    return compare.class_side_by_side(labelled_tracts(spark, folder, presets.CLASS_MEASURES))
 
 
 def demographic_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean half-mile low-access share of seven groups per desert class."""
-    return compare.demographic_profile(labelled_tracts(spark, folder))
+    return compare.demographic_profile(labelled_tracts(spark, folder, [column for _, column in presets.DEMOGRAPHIC_GROUPS]))
 
 
 def class_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares line of poverty rate on income per value of LILATracts_halfAnd10."""
-    return compare.class_trend(labelled_tracts(spark, folder))
+    return compare.class_trend(labelled_tracts(spark, folder, TREND))
 
 
 def _correlation_columns(df: DataFrame) -> list[str]:
@@ -133,7 +135,7 @@ def correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_trend_band(spark: SparkSession, folder: str, boots: int = 1000) -> DataFrame:
     """The income-poverty line per LILATracts_halfAnd10 class with its 95% bootstrap band."""
-    df = labelled_tracts(spark, folder)
+    df = labelled_tracts(spark, folder, TREND)
     return stats.trend_band(df, presets.KEY, presets.INCOME, presets.POVERTY,
                             "LILATracts_halfAnd10", boots=boots)
 
@@ -146,7 +148,7 @@ def county_food_environment(spark: SparkSession, folder: str) -> DataFrame:
     county sheets is between two county-sized tables.
     """
     from tractlab.sources.tables import read_table
-    df = labelled_tracts(spark, folder).withColumn(
+    df = labelled_tracts(spark, folder, ["Pop2010"]).withColumn(
         "FIPS", F.floor(F.col(presets.KEY) / 1_000_000).cast("bigint"))
     counts = df.groupBy("FIPS").agg(
         F.count(F.lit(1)).alias("tracts"), F.sum("Pop2010").cast("bigint").alias("population"),

@@ -7,6 +7,7 @@ columns and pushes filters into the Parquet scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,28 +25,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def distinct_tracts(df: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per tract code.
-
-    The raw file repeats some rows exactly; rows sharing a code are copies,
-    so de-duplicating on the key alone is exact. It shuffles only the key's
-    hash, and Catalyst prunes the carried columns to those used downstream.
-    """
-    return df.dropDuplicates([key])
-
-
 def load_tracts(
     spark: SparkSession,
     folder: str,
-    *,
-    name: str = "tract_atlas",
-    dedupe: bool = True,
-    nan_as_null: bool = True,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The tract table of ``folder``: NaN as NULL, exact repeats removed."""
-    df = read_table(spark, folder, name)
-    if nan_as_null:
-        df = nulls_for_nan(df)
-    if dedupe:
-        df = distinct_tracts(df)
-    return df
+    """The tract code and the named columns (default: all), one row per tract, NaN as NULL.
+
+    The raw file repeats some rows exactly, and rows that share a code are
+    copies. They stay copies when columns are left out, so one hash aggregate
+    over the columns in use removes them; name the columns to keep it small.
+    """
+    df = read_table(spark, folder, "tract_atlas")
+    if columns is not None:
+        df = df.select(KEY, *columns)
+    return nulls_for_nan(df).distinct()
