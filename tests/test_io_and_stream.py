@@ -83,3 +83,13 @@ def test_stream_counts_each_tract_once_across_batches_and_restarts(spark):
     again = run_county_rates(spark, src + "/*", spark.createDataFrame([], schema).schema, ck, table)
     got = {r["County"]: (r["desert_yes"], r["desert_no"], r["rate"]) for r in again.collect()}
     assert got == {"A": (2, 1, 66.67), "B": (1, 1, 50.0)}
+
+
+def test_csv_null_tokens_leave_numbers_numeric(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('n,x,name,none\n1,2.5,NA,NA\nNA,-,"a,b",NA\n3,4,,-\n')
+    got = csv_scan(spark, str(tmp_path / "a.csv"), null_values=["NA", "-"])
+    assert got.dtypes == [("n", "int"), ("x", "double"), ("name", "string"), ("none", "string")]
+    assert [tuple(r) for r in got.collect()] == [
+        (1, 2.5, None, None), (None, None, "a,b", None), (3, 4.0, None, None)]
+    typed = csv_scan(spark, str(tmp_path / "a.csv"), schema="n long, x float, name string, none int", null_values=["NA", "-"])
+    assert typed.dtypes[0] == ("n", "bigint") and typed.first()["x"] == 2.5

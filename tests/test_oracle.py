@@ -27,7 +27,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 ODD = ["county_desert_rates", "county_summary", "impute_by_county", "impute_knn_by_county",
-       "box_stats", "column_summary", "correlation_pairs", "sort_rows", "normalize_key"]
+       "box_stats", "column_summary", "correlation_pairs", "sort_rows", "normalize_key",
+       "desert_population", "tract_quality_check", "workbook_long_table"]
 
 
 @pytest.mark.parametrize("name", ODD)

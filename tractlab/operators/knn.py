@@ -142,11 +142,7 @@ def _search(donor_rows, recipient_rows, key, block, searches, p, k) -> DataFrame
         key, "_c", *group, "_q", point.alias("_x"))
     queries = recipients.select(*group, "_q", "_x").distinct()
 
-    placed = packed(donors.unionByName(queries, allowMissingColumns=True), group, width, 2 * k)
-    donors, queries = placed.where("_dkey is not null"), placed.where("_dkey is null")
-    best = nearest(beside(queries, donors, group), group, p, k)
-    if width > 1:
-        best = nearest(within_reach(best, donors, group, width, p, k), group, p, k)
+    best = _best_donors(donors.unionByName(queries, allowMissingColumns=True), group, width, p, k)
 
     # A recipient has one search per set of columns that it shares with donors.
     merged = recipients.join(best, [*group, "_x"]).groupBy(key, "_c").agg(
@@ -155,6 +151,32 @@ def _search(donor_rows, recipient_rows, key, block, searches, p, k) -> DataFrame
     return merged.select(key, "_c", (total / F.size("_best")).alias("_knn"))
 
 
+def nearest_row(rows: DataFrame, others: DataFrame, key: str, point: str, width: int) -> DataFrame:
+    """``rows`` with ``nearest``: the key of the closest of ``others``, ties by the smaller key.
+
+    ``point`` is an array of ``width`` coordinates in both tables. ``nearest`` is
+    NULL only when ``others`` is empty.
+    """
+    fixed = [F.lit(0).alias("_search"), F.lit(width).alias("_q")]
+    donors = others.groupBy(F.col(point).alias("_x")).agg(F.min(key).alias("_dkey")).select(
+        *fixed, "_x", "_dkey", F.lit(0.0).alias("_dval"))
+    queries = rows.select(*fixed, F.col(point).alias("_x")).distinct()
+    points = donors.unionByName(queries, allowMissingColumns=True)
+    best = _best_donors(points, ["_search"], width, width, 1)
+    found = best.select(F.col("_x").alias(point), F.get("_best", F.lit(0))["_dkey"].alias("nearest"))
+    return rows.join(found, point, "left")
+
+
+def _best_donors(points: DataFrame, group: Sequence[str], width: int, p: int, k: int) -> DataFrame:
+    """The k nearest donors of every query among ``points``, as ``_best``."""
+    placed = packed(points, group, width, 2 * k)
+    donors, queries = placed.where("_dkey is not null"), placed.where("_dkey is null")
+    best = nearest(beside(queries, donors, group), group, p, k)
+    if width > 1:
+        best = nearest(within_reach(best, donors, group, width, p, k), group, p, k)
+    return best
+
+
 def packed(points: DataFrame, group: Sequence[str], width: int, leaf: int) -> DataFrame:
     """Add the leaf number ``_leaf`` of each donor, and of the place where each query falls.
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tractlab import presets
-from tractlab.operators import profile
-from tractlab.session import output_path
+from tractlab.operators import profile, validate
+from tractlab.session import checkpoint_dir, output_path
 from tractlab.sources.tables import load_tracts, read_table
 
 
@@ -88,3 +89,18 @@ def approx_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based quartiles of every numeric measure of the distinct tracts."""
     df = load_tracts(spark, folder)
     return profile.approx_box_stats(df, profile.numeric_columns(df, exclude=[presets.KEY]))
+
+
+def tract_quality_check(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Every value of a distinct tract that breaks a rule of `validate.tract_faults`.
+
+    The distinct tracts are written as stored to two tables below ``path``:
+    ``clean`` without any fault, ``faulty`` with the others.
+    """
+    checkpoint_dir(spark)
+    tracts = _raw(spark, folder).distinct()
+    checked = tracts.withColumn("_faults", validate.tract_faults(tracts)).checkpoint(eager=True)
+    out = path or output_path(spark, "tract_quality")
+    checked.where(F.size("_faults") == 0).drop("_faults").write.parquet(f"{out}/clean")
+    checked.where(F.size("_faults") > 0).drop("_faults").write.parquet(f"{out}/faulty")
+    return checked.select(presets.KEY, F.inline("_faults"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlab import presets
 from tractlab.operators import compare, stats
+from tractlab.operators.geo import attach_boundaries
 from tractlab.operators.transform import recode_values
 from tractlab.plans.common import labelled_tracts
+from tractlab.sources.tables import read_table
 
 COUNTY = presets.COUNTY
 #: Columns of the income-poverty lines.
@@ -147,7 +149,6 @@ def county_food_environment(spark: SparkSession, folder: str) -> DataFrame:
     counts are aggregated first (one row per county), so the join with the
     county sheets is between two county-sized tables.
     """
-    from tractlab.sources.tables import read_table
     df = labelled_tracts(spark, folder, ["Pop2010"]).withColumn(
         "FIPS", F.floor(F.col(presets.KEY) / 1_000_000).cast("bigint"))
     counts = df.groupBy("FIPS").agg(
@@ -164,3 +165,32 @@ def county_food_environment(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("FIPS", "tracts", "population", "desert_yes", "desert_no", "rate",
                       "GROC16", "SUPERC16", "CONVS16", "PCT_LACCESS_POP15", "LACCESS_HHNV15",
                       per_1000.alias("grocery_per_1000"))
+
+
+def desert_population(spark: SparkSession, folder: str) -> DataFrame:
+    """People, homes and land, in all and in food deserts, of the nation, its states and counties.
+
+    A tract without a boundary adds no land. ``State`` and ``County`` are empty
+    where a row covers all of them; tracts without a county are in no county row.
+    """
+    tracts = labelled_tracts(spark, folder, [presets.STATE, COUNTY, "Pop2010", "OHU2010"])
+    land = read_table(spark, folder, "tract_boundaries").select("GEOID", "ALAND")
+    rows = attach_boundaries(tracts, land)
+    desert = F.col(presets.LABEL) == 1
+
+    def both(column: str, total: str, part: str) -> list[Column]:
+        inside = F.sum(F.when(desert, F.col(column)))
+        return [F.coalesce(F.sum(column), F.lit(0)).alias(total), F.coalesce(inside, F.lit(0)).alias(part)]
+
+    sums = rows.rollup(presets.STATE, COUNTY).agg(
+        F.grouping_id().alias("_level"), *both("Pop2010", "people", "desert_people"),
+        *both("OHU2010", "homes", "desert_homes"), *both("ALAND", "land", "desert_land"))
+    county, state = F.col("_level") == 0, F.col("_level") == 1
+    return sums.where(~county | F.col(COUNTY).isNotNull()).select(
+        F.when(county, "county").when(state, "state").otherwise("nation").alias("level"),
+        F.when(county | state, F.col(presets.STATE)).otherwise("").alias(presets.STATE),
+        F.when(county, F.col(COUNTY)).otherwise("").alias(COUNTY),
+        "people", "desert_people",
+        F.try_divide(100.0 * F.col("desert_people"), F.col("people")).alias("desert_pct"),
+        "homes", "desert_homes",
+        (F.col("land") / 1_000_000).alias("land_km2"), (F.col("desert_land") / 1_000_000).alias("desert_land_km2"))
