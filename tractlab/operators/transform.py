@@ -37,13 +37,6 @@ def drop_columns(df: DataFrame, names: Iterable[str], *, strict: bool = False) -
     return df.drop(*[n for n in names if n in df.columns])
 
 
-def keep_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    names = list(names)
-    require_columns(df, names)
-    return df.select(*names)
-
-
 def drop_redundant(
     df: DataFrame,
     one_mile: Sequence[str] = presets.ONE_MILE_COLUMNS,
