@@ -304,3 +304,14 @@ def test_best_chain_matches_all_predecessors():
         chain = passages.chain_seeds(seeds)[0]
         cost = sum(passages.GAP_COST * (c - a + d - b) for (a, b), (c, d) in itertools.pairwise(chain))
         assert passages.SEED_WORDS * len(chain) - cost == pytest.approx(max(best.values()))
+
+
+def test_a_weak_tail_does_not_hide_a_passage(spark):
+    passage, entries = prose(80, 60), [prose(90 + k, 3) for k in range(4)]
+
+    def page(seed):
+        listed = " ".join(f"{prose(seed + k, 5)} {e}" for k, e in enumerate(entries))
+        return f"{prose(seed + 10, 30)} {passage} {listed} {prose(seed + 11, 30)}"
+
+    found = passages.repeated_passages(table(spark, [page(100), page(200)])).collect()
+    assert [(r["doc_id"], r["start"], r["end"], r["identity"]) for r in found] == [(1, 30, 90, 1.0)]

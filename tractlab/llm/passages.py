@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,14 @@ MIN_IDENTITY = 0.8
 MAX_SKIP = 8
 #: ... which must be this many words long.
 RESUME_WORDS = 3
+#: Cost of a skipped word in equal words; at `MIN_IDENTITY` both balance.
+SKIP_COST = 4
+#: An alignment grows no further when its score is this far below its best.
+MAX_DROP = SKIP_COST * MIN_WORDS
+
+#: Start in one text, start in the other, and length of a run of equal words.
+Run = tuple[int, int, int]
+Passage = tuple[int, int, int, int, float]
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -111,61 +120,132 @@ def chain_seeds(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return chains
 
 
-def _extend(one: np.ndarray, other: np.ndarray) -> tuple[int, int, int]:
-    """Align from the start of both: words used of each, and words matched.
+def _equal(one: np.ndarray, other: np.ndarray) -> int:
+    """Number of equal words from the start of both."""
+    limit, done, step = min(len(one), len(other)), 0, 64
+    while done < limit:
+        end = min(limit, done + step)
+        unequal = one[done:end] != other[done:end]
+        if unequal.any():
+            return done + int(unequal.argmax())
+        done, step = end, 2 * step
+    return limit
+
+
+def _extend(one: np.ndarray, other: np.ndarray) -> list[Run]:
+    """Runs of equal words, aligned from the start of both.
 
-    Runs of equal words may be separated by up to `MAX_SKIP` words on either
-    side. The alignment ends after its last run.
+    They may be separated by up to `MAX_SKIP` words on either side. The
+    alignment ends where no run follows, or `MAX_DROP` below its best score.
     """
-    a = b = matched = 0
+    runs: list[Run] = []
+    a = b = score = best = 0
     while True:
-        limit = min(len(one) - a, len(other) - b)
-        unequal = np.flatnonzero(one[a : a + limit] != other[b : b + limit])
-        run = int(unequal[0]) if len(unequal) else limit
-        a, b, matched = a + run, b + run, matched + run
-        resumed = None
-        for skipped in range(1, 2 * MAX_SKIP + 1):
-            for x in range(max(0, skipped - MAX_SKIP), min(skipped, MAX_SKIP) + 1):
-                y = skipped - x
-                left = one[a + x : a + x + RESUME_WORDS]
-                if len(left) == RESUME_WORDS and np.array_equal(
-                    left, other[b + y : b + y + RESUME_WORDS]
-                ):
-                    resumed = x, y
-                    break
-            if resumed:
-                break
+        run = _equal(one[a:], other[b:])
+        if run:
+            runs.append((a, b, run))
+        a, b, score = a + run, b + run, score + run
+        best = max(best, score)
+        if best - score > MAX_DROP or min(len(one) - a, len(other) - b) < RESUME_WORDS:
+            return runs
+        here = one[a : a + MAX_SKIP + RESUME_WORDS].tolist()
+        there = other[b : b + MAX_SKIP + RESUME_WORDS].tolist()
+        resumed = [
+            (x + y, x, y)
+            for x in range(len(here) - RESUME_WORDS + 1)
+            for y in range(len(there) - RESUME_WORDS + 1)
+            if here[x] == there[y] and here[x : x + RESUME_WORDS] == there[y : y + RESUME_WORDS]
+        ]
         if not resumed:
-            return a, b, matched
-        a, b = a + resumed[0], b + resumed[1]
+            return runs
+        _, x, y = min(resumed)
+        a, b, score = a + x, b + y, score - SKIP_COST * max(x, y)
+
+
+def _backwards(one: np.ndarray, other: np.ndarray) -> list[Run]:
+    """Like `_extend`, from the end of both."""
+    runs = _extend(one[::-1], other[::-1])
+    return [(len(one) - a - n, len(other) - b - n, n) for a, b, n in reversed(runs)]
+
+
+def _path(one: np.ndarray, other: np.ndarray, here: int, there: int) -> list[Run]:
+    """Runs of equal words to both sides of a seed."""
+    runs = _backwards(one[:here], other[:there])
+    runs += [(here + x, there + y, n) for x, y, n in _extend(one[here:], other[there:])]
+    joined = runs[:1]
+    for x, y, n in runs[1:]:
+        before = joined[-1]
+        if (before[0] + before[2], before[1] + before[2]) == (x, y):
+            joined[-1] = (*before[:2], before[2] + n)
+        else:
+            joined.append((x, y, n))
+    return joined
+
+
+def _parts(runs: list[Run]) -> Iterator[Passage]:
+    """Parts of an alignment that are long and equal enough.
+
+    The part with the most equal words less unequal ones comes first, then
+    those to its left and right, so weak stretches around a part or between
+    two don't hide it.
+    """
+    a, b, n = np.array(runs).T
+    total = np.concatenate([[0], np.cumsum(n)])
+    waiting = [(0, len(runs))]
+    while waiting:
+        low, high = waiting.pop()
+        best = None
+        for k in range(low, high):
+            if a[high - 1] + n[high - 1] - a[k] < MIN_WORDS:
+                break
+            length = a[k:high] + n[k:high] - a[k]
+            longest = np.maximum(length, b[k:high] + n[k:high] - b[k])
+            matched = total[k + 1 : high + 1] - total[k]
+            fits = (length >= MIN_WORDS) & (matched >= MIN_IDENTITY * longest)
+            if fits.any():
+                score = np.where(fits, 2 * matched - longest, -1)
+                end = int(score.argmax())
+                if best is None or score[end] > best[0]:
+                    best = score[end], k, k + end, matched[end] / longest[end]
+        if best:
+            _, k, end, identity = best
+            yield (
+                int(a[k]), int(a[end] + n[end]), int(b[k]), int(b[end] + n[end]), float(identity)
+            )
+            waiting += [(low, k), (end + 1, high)]
 
 
 def align(
     one: np.ndarray, other: np.ndarray, chains: list[list[tuple[int, int]]]
-) -> list[tuple[int, int, int, int, float]]:
+) -> list[Passage]:
     """Passages ``(start, end, other start, other end, identity)`` around chains.
 
-    Each passage grows to both sides from a seed of its chain. Chains whose
-    seeds lie in a passage already found are part of it.
+    Each passage grows to both sides from a seed of its chain. Seeds that lie
+    in a passage or an alignment already found are part of it.
     """
-    found: list[tuple[int, int, int, int, float]] = []
-    for chain in chains:
-        for here, there in chain:
-            if any(p[0] <= here < p[1] and p[2] <= there < p[3] for p in found):
-                continue
-            right, other_right, after = _extend(one[here:], other[there:])
-            left, other_left, before = _extend(one[:here][::-1], other[:there][::-1])
-            longest = max(left + right, other_left + other_right)
-            found.append(
-                (
-                    here - left,
-                    here + right,
-                    there - other_left,
-                    there + other_right,
-                    (before + after) / longest,
-                )
-            )
-    return [p for p in found if p[1] - p[0] >= MIN_WORDS and p[4] >= MIN_IDENTITY]
+    found: list[Passage] = []
+    aligned: dict[int, list[tuple[int, int]]] = {}
+
+    def known(here: int, there: int) -> bool:
+        return any(a <= here < b for a, b in aligned.get(there - here, ())) or any(
+            p[0] <= here < p[1] and p[2] <= there < p[3] for p in found
+        )
+
+    for here, there in chain.from_iterable(chains):
+        if known(here, there):
+            continue
+        runs = _path(one, other, here, there)
+        if not runs:
+            continue
+        for a, b, n in runs:
+            aligned.setdefault(b - a, []).append((a, a + n))
+        for new in _parts(runs):
+            if not any(
+                p[0] <= new[0] and new[1] <= p[1] and p[2] <= new[2] and new[3] <= p[3]
+                for p in found
+            ):
+                found.append(new)
+    return found
 
 
 def _seeds():
