@@ -315,3 +315,10 @@ def test_a_weak_tail_does_not_hide_a_passage(spark):
 
     found = passages.repeated_passages(table(spark, [page(100), page(200)])).collect()
     assert [(r["doc_id"], r["start"], r["end"], r["identity"]) for r in found] == [(1, 30, 90, 1.0)]
+
+def test_a_passage_goes_on_after_an_insertion(spark):
+    words = prose(81, 98).split()
+    longer = " ".join([*words[:49], prose(82, 12), *words[49:]])
+    found = passages.repeated_passages(table(spark, [" ".join(words), longer])).collect()
+    assert [(r["start"], r["end"], r["other_start"], r["other_end"]) for r in found] == [(0, 110, 0, 98)]
+    assert found[0]["identity"] == pytest.approx(98 / 110)

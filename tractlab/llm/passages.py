@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -168,10 +168,42 @@ def _backwards(one: np.ndarray, other: np.ndarray) -> list[Run]:
     return [(len(one) - a - n, len(other) - b - n, n) for a, b, n in reversed(runs)]
 
 
-def _path(one: np.ndarray, other: np.ndarray, here: int, there: int) -> list[Run]:
-    """Runs of equal words to both sides of a seed."""
+def _between(one: np.ndarray, other: np.ndarray, deeper: bool = True) -> list[Run]:
+    """Runs of equal words in a gap, from both its ends and then in its middle."""
+    ahead = _extend(one, other)
+    a, b = (ahead[-1][0] + ahead[-1][2], ahead[-1][1] + ahead[-1][2]) if ahead else (0, 0)
+    behind = [(a + x, b + y, n) for x, y, n in _backwards(one[a:], other[b:])]
+    c, d = behind[0][:2] if behind else (len(one), len(other))
+    middle: list[Run] = []
+    if deeper and min(c - a, d - b) >= RESUME_WORDS:
+        _, x, y = np.intersect1d(
+            rolling_hashes(one[a:c], RESUME_WORDS),
+            rolling_hashes(other[b:d], RESUME_WORDS),
+            return_indices=True,
+        )
+        if len(x):
+            points = chain_seeds(list(zip((x + a).tolist(), (y + b).tolist(), strict=True)))[0]
+            for (e, f), (g, h) in pairwise([*points, (c, d)]):
+                runs = _between(one[e:g], other[f:h], deeper=False)
+                middle += [(e + x, f + y, n) for x, y, n in runs]
+    return ahead + middle + behind
+
+
+def _path(one: np.ndarray, other: np.ndarray, chain: list[tuple[int, int]]) -> list[Run]:
+    """Runs of equal words through all of a chain and beyond both its ends."""
+    here, there = chain[0]
     runs = _backwards(one[:here], other[:there])
-    runs += [(here + x, there + y, n) for x, y, n in _extend(one[here:], other[there:])]
+    a, b = here, there
+    for here, there in chain:
+        if runs and (here < a or there < b):
+            continue
+        run = _equal(one[here:], other[there:])
+        if not run:
+            continue
+        runs += [(a + x, b + y, n) for x, y, n in _between(one[a:here], other[b:there])]
+        runs.append((here, there, run))
+        a, b = here + run, there + run
+    runs += [(a + x, b + y, n) for x, y, n in _extend(one[a:], other[b:])]
     joined = runs[:1]
     for x, y, n in runs[1:]:
         before = joined[-1]
@@ -220,8 +252,8 @@ def align(
 ) -> list[Passage]:
     """Passages ``(start, end, other start, other end, identity)`` around chains.
 
-    Each passage grows to both sides from a seed of its chain. Seeds that lie
-    in a passage or an alignment already found are part of it.
+    Each chain is aligned as a whole, with the gaps between its seeds. Seeds
+    that lie in a passage or an alignment already found are part of it.
     """
     found: list[Passage] = []
     aligned: dict[int, list[tuple[int, int]]] = {}
@@ -231,10 +263,11 @@ def align(
             p[0] <= here < p[1] and p[2] <= there < p[3] for p in found
         )
 
-    for here, there in chain.from_iterable(chains):
-        if known(here, there):
+    for chain in chains:
+        left = [seed for seed in chain if not known(*seed)]
+        if not left:
             continue
-        runs = _path(one, other, here, there)
+        runs = _path(one, other, left)
         if not runs:
             continue
         for a, b, n in runs:
