@@ -322,3 +322,9 @@ def test_a_passage_goes_on_after_an_insertion(spark):
     found = passages.repeated_passages(table(spark, [" ".join(words), longer])).collect()
     assert [(r["start"], r["end"], r["other_start"], r["other_end"]) for r in found] == [(0, 110, 0, 98)]
     assert found[0]["identity"] == pytest.approx(98 / 110)
+
+def test_each_copy_of_a_passage_is_reported(spark):
+    passage = prose(83, 70)
+    twice = " ".join([prose(84, 40), passage, prose(85, 40), passage])
+    found = passages.repeated_passages(table(spark, [passage, twice])).collect()
+    assert sorted((r["doc_id"], r["start"], r["end"]) for r in found) == [(1, 40, 110), (1, 150, 220)]

@@ -55,7 +55,8 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
 def sample_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and positions of the k-mers that are smallest in some window.
 
-    A k-mer that comes up again is given at its first position only.
+    A k-mer that comes up again is given at each position, in order. Within
+    `WINDOW` words, where only periodic text repeats one, the first is enough.
     """
     hashes = rolling_hashes(words, SEED_WORDS)
     if len(hashes) > WINDOW:
@@ -65,8 +66,11 @@ def sample_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.flatnonzero(reached == hashes)
     else:
         at = np.flatnonzero(hashes == hashes.min()) if len(hashes) else np.empty(0, np.int64)
-    found, first = np.unique(hashes[at], return_index=True)
-    return found, at[first]
+    at = at[np.lexsort((at, hashes[at]))]
+    found, block = hashes[at], at // WINDOW
+    again = (found[1:] == found[:-1]) & (block[1:] == block[:-1])
+    kept = np.concatenate([np.ones(min(1, len(at)), bool), ~again])
+    return found[kept], at[kept]
 
 
 def chain_seeds(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -342,11 +346,9 @@ def repeated_passages(
     )
     first = (
         sampled.groupBy("seed")
-        .agg(
-            F.min("id").alias("other"), F.max("id").alias("last"), F.min_by("at", "id").alias("there")
-        )
-        .where("other < last")
-        .select("seed", "other", "there")
+        .agg(F.min(F.struct("id", "at")).alias("least"), F.max("id").alias("last"))
+        .where("least.id < last")
+        .select("seed", F.col("least.id").alias("other"), F.col("least.at").alias("there"))
     )
     pairs = materialise(
         sampled.join(first, "seed")
