@@ -328,3 +328,16 @@ def test_each_copy_of_a_passage_is_reported(spark):
     twice = " ".join([prose(84, 40), passage, prose(85, 40), passage])
     found = passages.repeated_passages(table(spark, [passage, twice])).collect()
     assert sorted((r["doc_id"], r["start"], r["end"]) for r in found) == [(1, 40, 110), (1, 150, 220)]
+
+def test_fragments_in_earlier_documents_do_not_hide_a_passage(spark):
+    texts, expected = [], set()
+    for k in range(12):
+        words = prose(300 + k, 60).split()
+        texts += [f"{prose(400 + k, 30)} {' '.join(words[:45])} {prose(500 + k, 30)}",
+                  f"{prose(900 + k, 30)} {' '.join(words[15:])} {prose(950 + k, 30)}"]
+        expected.add((len(texts) + 1, len(texts), 20, 80))
+        texts += [f"{prose(600 + k, 20)} {' '.join(words)} {prose(700 + k, 20)}",
+                  f"{prose(800 + k, 20)} {' '.join(words)}"]
+    found = passages.repeated_passages(table(spark, texts)).collect()
+    assert {(r["doc_id"], r["other"], r["start"], r["end"]) for r in found} == expected
+    assert len(found) == len(expected)

@@ -6,18 +6,23 @@ document that has the seed too, not to all of them, so a passage in n
 documents gives n - 1 pairs. The seeds of a pair are chained in order, with
 gap costs, and the chains aligned word by word, which also finds the ends of
 the passage.
+
+Fragments in earlier documents can take all seeds of a longer passage. Seeds
+that no passage explains are therefore followed up by whole runs of
+`MIN_WORDS` equal words, each linked to the smallest document that has it.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from tractlab.llm.storage import materialise
 from tractlab.llm.words import WordHashes, rolling_hashes, word_hashes
@@ -298,6 +303,64 @@ def _seeds():
     return seeds
 
 
+def _dense(at: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last start of the `MIN_WORDS`-word runs that shared seeds can fill.
+
+    A common run has a common seed in each `WINDOW` k-mers, so shared seeds
+    further apart don't belong to one.
+    """
+    at = np.unique(at)
+    reach = WINDOW - 1
+    for group in np.split(at, np.flatnonzero(np.diff(at) > WINDOW) + 1):
+        if len(group):
+            first = max(0, int(group[0]) - reach)
+            last = int(group[-1]) + reach + SEED_WORDS - MIN_WORDS
+            if first <= last:
+                yield first, last
+
+
+def _uncovered(at: np.ndarray, passages: Iterable[tuple[int, int]]) -> np.ndarray:
+    """Which seeds lie in none of the ``(start, end)`` passages."""
+    out = np.ones(len(at), bool)
+    for start, end in passages:
+        out &= (at < start) | (at + SEED_WORDS > end)
+    return out
+
+
+@F.pandas_udf(ArrayType(IntegerType()))
+def _unexplained(seeds: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """Seeds of possible passages that hold a seed outside all passages found."""
+    out = []
+    for at, start, end in zip(seeds, starts, ends, strict=True):
+        at = np.unique(at)
+        loose = at[_uncovered(at, zip(start, end, strict=True))]
+        kept = np.zeros(len(at), bool)
+        for first, last in _dense(at) if len(loose) else ():
+            inside = loose[(loose >= first) & (loose + SEED_WORDS <= last + MIN_WORDS)]
+            for seed in inside.tolist():
+                low, high = np.searchsorted(at, [seed - MIN_WORDS, seed + MIN_WORDS])
+                kept[low:high] = True
+        out.append(at[kept].astype(np.int32))
+    return pd.Series(out, dtype=object)
+
+
+def _full_runs():
+    @F.pandas_udf("runs array<long>, at array<int>")
+    def full_runs(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
+        for seeds, texts in batches:
+            rows = []
+            for at, text in zip(seeds, texts, strict=True):
+                hashes = rolling_hashes(word_hashes(text, known), MIN_WORDS)
+                starts = [np.arange(a, min(b + 1, len(hashes))) for a, b in _dense(at)]
+                start = np.concatenate([np.empty(0, np.int64), *starts]).astype(np.int32)
+                start = np.unique(start)
+                rows.append((hashes[start].view(np.int64), start))
+            yield pd.DataFrame(rows, columns=["runs", "at"])
+
+    return full_runs
+
+
 _PASSAGE = "start int, end int, other_start int, other_end int, identity double"
 
 
@@ -319,13 +382,46 @@ def _aligned():
     return aligned
 
 
+def _linked(sampled: DataFrame) -> DataFrame:
+    """Pairs of a document and the smallest one that shares a seed, with all such seeds."""
+    first = (
+        sampled.groupBy("seed")
+        .agg(F.min(F.struct("id", "at")).alias("least"), F.max("id").alias("last"))
+        .where("least.id < last")
+        .select("seed", F.col("least.id").alias("other"), F.col("least.at").alias("there"))
+    )
+    return (
+        sampled.join(first, "seed")
+        .where(F.col("id") != F.col("other"))
+        .groupBy("id", "other")
+        .agg(F.collect_list(F.struct("at", "there")).alias("m"))
+    )
+
+
+def _compared(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Passages ``p`` of the pairs ``id`` and ``other``."""
+    texts = materialise(
+        rows.join(
+            pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "id", "left_semi"
+        ).dropDuplicates(["id"]),
+        "passage-texts",
+    )
+    return (
+        pairs.join(texts, "id")
+        .join(texts.toDF("other", "other_body"), "other")
+        .select(
+            "id", "other", F.explode(_aligned()("m.at", "m.there", "body", "other_body")).alias("p")
+        )
+    )
+
+
 def repeated_passages(
     documents: DataFrame, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Passages of `MIN_WORDS` words or more that an earlier document has too.
 
     Returns one row per passage: the key, ``start`` and ``end`` (word numbers,
-    end exclusive), ``other`` (the smallest key that shares the seed),
+    end exclusive), ``other`` (the smallest key that shares the seed or run),
     ``other_start``, ``other_end`` and ``identity``, the share of equal words.
     ``key`` must be an integer column.
 
@@ -333,6 +429,8 @@ def repeated_passages(
     - Rows with a null key are skipped. Rows that share a key are one document
       with several texts, never compared with each other.
     - Repeats inside one document are not reported.
+    - An edited passage without `MIN_WORDS` equal words in a row is missed if
+      fragments in earlier documents hold all its seeds.
     - Other columns are ignored; an empty table gives an empty result.
     """
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body")).where(
@@ -344,33 +442,59 @@ def repeated_passages(
         .select("id", F.col("s.seeds").alias("seed"), F.col("s.at").alias("at")),
         "seeds",
     )
-    first = (
-        sampled.groupBy("seed")
-        .agg(F.min(F.struct("id", "at")).alias("least"), F.max("id").alias("last"))
-        .where("least.id < last")
-        .select("seed", F.col("least.id").alias("other"), F.col("least.at").alias("there"))
+    pairs = materialise(_linked(sampled), "passage-pairs")
+    found = materialise(_compared(rows, pairs), "passages")
+    # Fragments in earlier documents can take all seeds of a longer passage.
+    # Where seeds are left unexplained, whole runs of `MIN_WORDS` words link
+    # documents: whoever has one has a passage.
+    nothing = F.lit(None).cast("int")
+    loose = (
+        pairs.select("id", F.col("m.at").alias("at"), nothing.alias("start"), nothing.alias("end"))
+        .unionByName(
+            found.select("id", F.lit(None).cast("array<int>").alias("at"), "p.start", "p.end")
+        )
+        .groupBy("id")
+        .agg(
+            F.flatten(F.collect_list("at")).alias("at"),
+            F.collect_list("start").alias("start"),
+            F.collect_list("end").alias("end"),
+        )
+        .select("id", F.explode(_unexplained("at", "start", "end")).alias("at"))
     )
-    pairs = materialise(
-        sampled.join(first, "seed")
-        .where(F.col("id") != F.col("other"))
-        .groupBy("id", "other")
-        .agg(F.collect_list(F.struct("at", "there")).alias("m")),
-        "passage-pairs",
+    seeds = materialise(
+        sampled.join(materialise(loose, "loose-seeds"), ["id", "at"]).select("seed").distinct(),
+        "open-seeds",
     )
-    texts = materialise(
-        rows.join(
-            pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "id", "left_semi"
-        ).dropDuplicates(["id"]),
-        "passage-texts",
+    holders = materialise(
+        sampled.join(seeds, "seed").groupBy("id").agg(F.collect_list("at").alias("at")),
+        "seed-holders",
     )
-    return (
-        pairs.join(texts, "id")
-        .join(texts.toDF("other", "other_body"), "other")
-        .select(
-            "id", "other", F.explode(_aligned()("m.at", "m.there", "body", "other_body")).alias("p")
-        )
-        .select(
-            F.col("id").alias(key), "p.start", "p.end", "other", "p.other_start", "p.other_end",
-            "p.identity",
+    runs = materialise(
+        rows.join(holders, "id")
+        .select("id", _full_runs()("at", "body").alias("s"))
+        .select("id", F.explode(F.arrays_zip("s.runs", "s.at")).alias("s"))
+        .select("id", F.col("s.runs").alias("seed"), F.col("s.at").alias("at")),
+        "full-runs",
+    )
+    covered = found.groupBy("id").agg(F.collect_list("p").alias("p"))
+    links = (
+        materialise(_linked(runs), "run-links")
+        .join(covered, "id", "left")
+        .withColumn(
+            "m",
+            F.filter(
+                "m",
+                lambda m: ~F.exists(
+                    F.coalesce("p", F.array().cast(covered.schema["p"].dataType)),
+                    lambda p: (p["start"] <= m["at"]) & (m["at"] + MIN_WORDS <= p["end"]),
+                ),
+            ),
         )
+        .where(F.size("m") > 0)
+        .select("id", "other", "m")
+    )
+    more = _compared(rows, materialise(links, "run-pairs")).join(found, ["id", "other", "p"], "left_anti")
+    return found.unionByName(more).select(
+        F.col("id").alias(key), "p.start", "p.end", "other", "p.other_start", "p.other_end",
+        "p.identity",
     )
