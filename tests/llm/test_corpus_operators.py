@@ -7,6 +7,7 @@ import gzip
 import itertools
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -281,6 +282,17 @@ def test_licences_in_other_wording_are_found(spark):
     assert found == {(0, "MIT", "document", None), (1, "MIT", "line", 1)}
 
 
+def test_full_texts_of_long_licences_are_found(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    if not all((folder / name).exists() for name in names):
+        pytest.skip("no licence texts on this machine")
+    texts = [(folder / name).read_text(encoding="utf-8") for name in names]
+    texts.append(texts[0].replace("[yyyy] [name of copyright owner]", "2020 Someone"))
+    found = licences.find_licences(table(spark, texts)).where("scope = 'document'").collect()
+    assert {r["doc_id"]: r["licence"] for r in found} == dict(enumerate([*names.values(), "Apache-2.0"]))
+
+
 def test_repeated_passages_exact_and_fuzzy(spark):
     passage = prose(70, 80)
     texts = [prose(1, 100) + " " + passage + " " + prose(2, 100), prose(3, 30) + " " + passage + " " + prose(4, 40),

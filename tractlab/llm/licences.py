@@ -7,6 +7,9 @@ join finds every known text. Only DataFrame functions are used.
 
 from __future__ import annotations
 
+import csv
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +47,23 @@ def _digest(canonical: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(canonical, r"\s+", " ")), 256)
 
 
+def text_digests(known: DataFrame) -> DataFrame:
+    """``licence`` and ``digest`` of the texts in ``licence`` and ``body``."""
+    return known.select("licence", _digest(canonical_lines(F.col("body"))).alias("digest"))
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """Licence and digest of texts too long to keep in the library.
+
+    They are listed as published, without the appendix on how to apply them,
+    and with the appendix's copyright line filled in. The digests hold for
+    `canonical_lines` as it is; when that changes, the list has to be made anew
+    with `text_digests`.
+    """
+    with (files("tractlab.llm") / "licence_digests.csv").open(encoding="ascii") as lines:
+        return [(row["licence"], row["digest"]) for row in csv.DictReader(lines)]
+
+
 def find_licences(
     documents: DataFrame,
     known: DataFrame | None = None,
@@ -65,12 +85,13 @@ def find_licences(
     - Other columns are ignored; an empty table gives an empty result.
     """
     if known is None:
-        known = documents.sparkSession.createDataFrame(LICENCE_TEXTS, "licence string, body string")
-    digests = (
-        known.select("licence", _digest(canonical_lines(F.col("body"))).alias("digest"))
-        .where((F.col("digest") != F.sha2(F.lit(""), 256)))
-        .distinct()
-    )
+        spark = documents.sparkSession
+        digests = text_digests(
+            spark.createDataFrame(LICENCE_TEXTS, "licence string, body string")
+        ).union(spark.createDataFrame(long_texts(), "licence string, digest string"))
+    else:
+        digests = text_digests(known)
+    digests = digests.where(F.col("digest") != F.sha2(F.lit(""), 256)).distinct()
     lines = documents.select(
         F.col(key).alias("_key"), canonical_lines(F.col(text)).alias("canonical")
     ).select("_key", F.split("canonical", "\n").alias("lines"))
