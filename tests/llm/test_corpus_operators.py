@@ -214,6 +214,17 @@ def test_packing_keeps_every_text_and_all_limits(spark):
     assert sum(len(b["doc_ids"]) for b in packing.pack_documents(odd_rows(spark)).collect()) >= 8
 
 
+def test_near_copies_go_to_different_sequences(spark):
+    texts = [edited(prose(k, 40), edit, k) for k in range(5) for edit in (0, 1, 2)]
+    docs = table(spark, texts).withColumn("group", F.when(F.col("doc_id") < 12, F.floor(F.col("doc_id") / 3)))
+    bins = packing.pack_documents(docs.coalesce(1), capacity=400, per_source=99, cluster="group").collect()
+    held = [[d // 3 for d in b["doc_ids"] if d < 12] for b in bins]
+    assert all(len(groups) == len(set(groups)) for groups in held)
+    assert sorted(d for b in bins for d in b["doc_ids"]) == list(range(15))
+    # Documents without a group may share a sequence.
+    assert any(sum(d >= 12 for d in b["doc_ids"]) > 1 for b in bins)
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://a.example/ä b", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (4, "u", ""),
             (5, "u\r\nX: y", "\r\n\r\n" * 5), (None, "u", "<p>é</p>"), (6, "v", "z" * 300_000)]

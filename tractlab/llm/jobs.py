@@ -18,7 +18,7 @@ from tractlab.llm.packing import pack_documents
 from tractlab.llm.passages import repeated_passages
 from tractlab.llm.pii import KINDS, find_personal_data
 from tractlab.llm.quality import quality_report
-from tractlab.llm.storage import new_path
+from tractlab.llm.storage import materialise, new_path
 from tractlab.llm.urls import Rule, filter_urls
 from tractlab.llm.warc import read_archives, write_archives
 from tractlab.sources.tables import read_table
@@ -123,8 +123,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Training sequences packed from all documents."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """Training sequences packed from all documents, near copies kept apart."""
+    documents = read_table(spark, folder, "documents")
+    # The smallest document of a group has its own key as component.
+    groups = (
+        near_duplicates(documents, shingle_words=3, min_percent=85)
+        .where("component_id != doc_id")
+        .select("doc_id", "component_id")
+    )
+    clustered = documents.join(materialise(groups, "near-copies"), "doc_id", "left").withColumn(
+        "component_id", F.coalesce("component_id", "doc_id")
+    )
+    return pack_documents(clustered, cluster="component_id")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences, with conflicts.
 
 A bin is one training sequence of at most `CAPACITY` words. It never holds two
-copies of one text, nor more than `PER_SOURCE` pieces of one source. Documents
+copies of one text or two members of one cluster, nor more than `PER_SOURCE` pieces of one source. Documents
 are placed longest first, each into the fullest bin that has room and no
 conflict.
 """
@@ -58,12 +58,12 @@ class Bins:
         #: For each bin, level k: sources of which it holds more than k pieces.
         self.sources: list[list[int]] = []
 
-    def place(self, piece, size: int, copy_bit: int, source_bit: int) -> int:
+    def place(self, piece, size: int, copy_bits: int, source_bit: int) -> int:
         """Put ``piece`` into the tightest compatible bin; a new one if none is."""
         at = bisect_left(self.by_room, (size, -1))
         while at < len(self.by_room):
             room, chosen = self.by_room[at]
-            if not (self.copies[chosen] & copy_bit or self.sources[chosen][-1] & source_bit):
+            if not (self.copies[chosen] & copy_bits or self.sources[chosen][-1] & source_bit):
                 del self.by_room[at]
                 break
             at += 1
@@ -73,7 +73,7 @@ class Bins:
             self.copies.append(0)
             self.sources.append([0] * self.per_source)
         self.held[chosen].append(piece)
-        self.copies[chosen] |= copy_bit
+        self.copies[chosen] |= copy_bits
         for level, bits in enumerate(self.sources[chosen]):
             if not bits & source_bit:
                 self.sources[chosen][level] |= source_bit
@@ -90,19 +90,23 @@ def _bits(values: list, least: int) -> dict:
 
 
 def pack(rows: list[tuple], capacity: int, per_source: int) -> list[list[tuple]]:
-    """Bins of pieces ``(key, piece number, words, text)`` for ``(key, text, source)`` rows."""
+    """Bins of pieces ``(key, piece number, words, text)`` of ``(key, text, source, cluster)`` rows."""
     pieces = []
-    for key, text, source in rows:
+    for key, text, source, cluster in rows:
         for number, (part, size) in enumerate(cut(text, capacity)):
             copy = xxhash.xxh3_128_intdigest(part.encode("utf-8", "surrogatepass"))
-            pieces.append((size, key, number, part, copy, source))
+            group = None if cluster is None else ("cluster", cluster)
+            pieces.append((size, key, number, part, copy, group, source))
     pieces.sort(key=lambda p: -p[0])
-    copy_bits = _bits([p[4] for p in pieces], 1)
-    source_bits = _bits([p[5] for p in pieces], per_source)
+    copy_bits = _bits([value for p in pieces for value in p[4:6]], 1)
+    source_bits = _bits([p[6] for p in pieces], per_source)
     bins = Bins(capacity, per_source)
-    for size, key, number, part, copy, source in pieces:
+    for size, key, number, part, copy, group, source in pieces:
         bins.place(
-            (key, number, size, part), size, copy_bits.get(copy, 0), source_bits.get(source, 0)
+            (key, number, size, part),
+            size,
+            copy_bits.get(copy, 0) | copy_bits.get(group, 0),
+            source_bits.get(source, 0),
         )
     return bins.held
 
@@ -113,6 +117,7 @@ def pack_documents(
     key: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    cluster: str | None = None,
     capacity: int = CAPACITY,
     per_source: int = PER_SOURCE,
 ) -> DataFrame:
@@ -124,10 +129,12 @@ def pack_documents(
 
     Each partition is packed by itself, `BATCH` documents at a time, so
     nothing is shuffled and no source or group of copies meets in one task.
+    Documents with the same value in the column ``cluster``, such as near
+    copies, never share a sequence.
 
     - Null texts count as empty. Texts without words take no room but keep
       their place in some bin, so every document is in the result.
-    - A null source conflicts with nothing; a null key is kept as null.
+    - A null source or cluster conflicts with nothing; a null key is kept as null.
     - Repeated rows are copies and go to different bins.
     - Other columns are ignored; an empty table gives an empty result.
     """
@@ -138,7 +145,8 @@ def pack_documents(
             for start in range(0, len(batch), BATCH):
                 part = batch.iloc[start : start + BATCH]
                 keys = part["id"].astype(object).where(part["id"].notna(), None)
-                rows = zip(keys, part["body"], part["origin"], strict=True)
+                groups = part["cluster"].astype(object).where(part["cluster"].notna(), None)
+                rows = zip(keys, part["body"], part["origin"], groups, strict=True)
                 bins = pack(list(rows), capacity, per_source)
                 yield pd.DataFrame(
                     [
@@ -158,4 +166,5 @@ def pack_documents(
         F.col(key).cast("long").alias("id"),
         F.coalesce(F.col(text), F.lit("")).alias("body"),
         F.col(source).cast("string").alias("origin"),
+        (F.col(cluster) if cluster else F.lit(None)).cast("string").alias("cluster"),
     ).mapInPandas(packed, PACKED)
