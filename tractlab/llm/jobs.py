@@ -1,26 +1,31 @@
 """Named jobs over the corpus tables, each ``(spark, folder) -> DataFrame``.
 
 ``documents`` holds ``doc_id, text, lang, source``, ``pages`` holds
-``page_id, url, html`` and ``benchmark`` holds ``item_id, text``. Every job
-reads its whole table.
+``page_id, url, html``, ``benchmark`` holds ``item_id, text`` and ``embeddings``
+holds ``vec_id, embedding``. Every job reads its whole table.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlab.llm.contamination import contaminated_documents
 from tractlab.llm.language import fit_language_model, language_of
 from tractlab.llm.licences import find_licences
+from tractlab.llm.line_dedup import drop_repeated_lines
 from tractlab.llm.near_duplicates import near_duplicates
 from tractlab.llm.packing import pack_documents
 from tractlab.llm.passages import repeated_passages
 from tractlab.llm.pii import KINDS, find_personal_data
 from tractlab.llm.quality import quality_report
 from tractlab.llm.storage import materialise, new_path
+from tractlab.llm.token_alignment import align_tokens, link_support, pair_counts
 from tractlab.llm.urls import Rule, filter_urls
 from tractlab.llm.warc import read_archives, write_archives
+from tractlab.llm.whitening import fixed_point, whiten
 from tractlab.sources.tables import read_table
 
 #: Hosts and paths that are always blocked or allowed.
@@ -141,3 +146,41 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 3-word shingles are 85% alike or more."""
     documents = read_table(spark, folder, "documents")
     return near_duplicates(documents, shingle_words=3, min_percent=85)
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document without lines that an earlier document has."""
+    return drop_repeated_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document.
+
+    ``tokenizers`` is the folder of both models; by default, the environment
+    variable ``TOKENIZER_DIR`` names it.
+    """
+    models = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(
+        read_table(spark, folder, "documents"),
+        os.path.join(models, "byte_bpe_50k.json"),
+        os.path.join(models, "piece_bpe_32k.model"),
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = materialise(
+        aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens"
+    )
+    counts = materialise(pair_counts(aligned), "token-pairs")
+    return aligned.join(link_support(aligned, counts), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened principal components of every embedding."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", fixed_point("embedding", scale=1024, offset=100_000).alias("x")
+    )
+    whole = F.expr("try_cast(deviation AS bigint)")
+    return whiten(vectors, "vec_id", "x").withColumn("deviation", whole)
