@@ -76,8 +76,7 @@ def test_runs_are_merged_by_level_and_hold_each_line_once(spark):
     for k in range(6):
         held += runs.add(lines.where(F.col("doc_id") % 6 <= k)).count()
     assert [len(level) for level in runs.levels] == [0, 1, 1]
-    tables = [spark.table(name) for level in runs.levels for name in level]
-    assert sum(t.count() for t in tables) == held == lines.select("h1", "h2").distinct().count()
+    assert runs.held().count() == held == lines.select("h1", "h2").distinct().count()
     runs.drop()
 
 

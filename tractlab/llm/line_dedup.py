@@ -112,6 +112,11 @@ class LineRuns:
             self.levels[level] = []
             self._place(self._write(merged), level + 1)
 
+    def held(self) -> DataFrame:
+        """All lines seen so far, each with the smallest ``doc_id`` of its first batch."""
+        names = (name for level in self.levels for name in level)
+        return reduce(DataFrame.unionByName, map(self.spark.table, names))
+
     def drop(self) -> None:
         """Delete all runs."""
         self.spark.sql(f"DROP DATABASE {self._database} CASCADE")
@@ -127,8 +132,9 @@ def drop_repeated_lines(
     line feed, ``n_lines`` (before dropping) and ``n_dropped``, a row for each
     input row.
 
-    - Blanks around a line and the case of A to Z don't count. Shorter ones than `MIN_LENGTH` code points always stay, and so do
-      repeats within the first document.
+    - Blanks around a line and the case of A to Z don't count. Lines of fewer
+      than `MIN_LENGTH` code points always stay, and so do repeats within the
+      first document.
     - A null or empty text is one empty line.
     - Rows with the same ``doc_id`` count as one document. A row with a null
       ``doc_id`` keeps its lines and takes none from others.
@@ -139,16 +145,16 @@ def drop_repeated_lines(
     batch = sum((F.col("doc_id") > b).cast("int") for b in bounds) if bounds else F.lit(0)
     lines = materialise(line_hashes(documents).withColumn("batch", batch), "line-hashes")
     runs = LineRuns(spark, fanout)
-    repeated = []
     for k in range(len(bounds) + 1):
-        arrived = lines.where(F.col("batch") == k)
-        first = runs.add(arrived).withColumnRenamed("owner", "doc_id")
-        found = arrived.join(first, [*_HASH, "doc_id"], "left_anti")
-        places = F.collect_set("position").alias("dropped")
-        by_document = found.groupBy("doc_id", "text_hash").agg(places)
-        repeated.append(materialise(by_document, "repeated-lines"))
+        runs.add(lines.where(F.col("batch") == k))
+    first = runs.held().withColumnRenamed("owner", "doc_id")
+    # The key of a document is part of the join, so a common line is spread over all tasks.
+    repeated = lines.join(first, [*_HASH, "doc_id"], "left_anti")
+    dropped = materialise(
+        repeated.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("dropped")),
+        "repeated-lines",
+    )
     runs.drop()
-    dropped = reduce(DataFrame.unionByName, repeated)
     rows = documents.withColumn("text_hash", F.xxhash64("text")).join(
         dropped, ["doc_id", "text_hash"], "left"
     )
