@@ -157,8 +157,9 @@ def test_stretches_and_irregular_groups_at_random():
         last = rng.randint(1, 60)
         sides = [sorted({last, *rng.sample(range(1, last + 1), rng.randint(0, last))}) for _ in "ab"]
         cuts = sorted(set(sides[0]) & set(sides[1]))
-        expected = tuple([sum(e <= c for e in side) for c in cuts] for side in sides)
-        assert token_alignment.shared_ends(*sides) == expected
+        expected = [[sum(e <= c for e in side) for c in cuts] for side in sides]
+        found = token_alignment.shared_ends(*map(np.array, sides))
+        assert [x.tolist() for x in found] == expected
 
 
 def test_wide_groups_pair_every_token(monkeypatch):

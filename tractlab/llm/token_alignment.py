@@ -93,46 +93,46 @@ class PieceTokenizer:
         return self._model.encode(text)
 
 
-def shared_ends(first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
+def shared_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each side lie before every offset where both end.
 
-    Both lists rise and have the same last offset. While the two sequences run
-    one to one, ``second`` is ``first`` at a fixed shift of the index, so ever
-    longer slices are compared and skipped whole. Where they differ, the side
-    that is behind advances until both end together, which sets the new shift.
+    Both arrays rise and have the same last offset. Where the sequences differ,
+    the side that is behind advances until both end together. From there on
+    ``second`` is ``first`` at a new shift of the index for as long as they run one
+    to one, so ever longer slices are compared and skipped whole.
     """
+    a, b, total = first.tolist(), second.tolist(), len(first)
+    a.append(-1)  # the two ends differ, so no stretch runs past them
+    b.append(-2)
     i = j = 0
-    counts_first: list[int] = []
-    counts_second: list[int] = []
-    end = len(first)
-    while i < end:
-        step, growing = 1, True
-        while step:
-            stretch = first[i : i + step]
-            if stretch and stretch == second[j : j + step]:
-                skipped = len(stretch)
-                counts_first.extend(range(i + 1, i + skipped + 1))
-                counts_second.extend(range(j + 1, j + skipped + 1))
-                i += skipped
-                j += skipped
-                step = step * 2 if growing else step // 2
+    starts_a, starts_b, lengths = [], [], []
+    while i < total:
+        x, y = a[i], b[j]
+        while x != y:
+            if x < y:
+                i += 1
+                x = a[i]
             else:
-                growing = False
-                step //= 2
-        if i < end:
-            a, b = first[i], second[j]
-            while a != b:
-                if a < b:
-                    i += 1
-                    a = first[i]
-                else:
-                    j += 1
-                    b = second[j]
-            i += 1
-            j += 1
-            counts_first.append(i)
-            counts_second.append(j)
-    return counts_first, counts_second
+                j += 1
+                y = b[j]
+        i += 1
+        j += 1
+        starts_a.append(i)
+        starts_b.append(j)
+        step = 1
+        while a[i : i + step] == b[j : j + step]:
+            i += step
+            j += step
+            step *= 2
+        while step > 1:
+            step //= 2
+            if a[i : i + step] == b[j : j + step]:
+                i += step
+                j += step
+        lengths.append(i - starts_a[-1] + 1)
+    sizes = np.array(lengths)
+    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.repeat(starts_a, sizes) + within, np.repeat(starts_b, sizes) + within
 
 
 def _linked_pairs(
@@ -175,21 +175,16 @@ class Aligner:
     def __call__(self, text: str | None) -> tuple | None:
         """Counts, written groups, and linked pairs with their number of links.
 
-        None for a null or empty text, and for one that a tokenizer doesn't
-        give back byte by byte.
+        None for a null or empty text, and for one that the piece model doesn't
+        give back byte by byte; a byte-level BPE always does.
         """
         if not text:
             return None
-        ids_a, ids_b = self.a.encode(text), self.b.encode(text)
-        whole = b" " + text.encode()
-        for side, ids in ((self.a, ids_a), (self.b, ids_b)):
-            if b"".join(map(side.pieces.__getitem__, ids)) != whole:
-                return None
-        a, b = np.array(ids_a), np.array(ids_b)
-        ends = shared_ends(
-            np.cumsum(self.lengths_a[a]).tolist(), np.cumsum(self.lengths_b[b]).tolist()
-        )
-        ends_a, ends_b = map(np.array, ends)
+        ids_b = self.b.encode(text)
+        if b"".join(map(self.b.pieces.__getitem__, ids_b)) != b" " + text.encode():
+            return None
+        a, b = np.array(self.a.encode(text)), np.array(ids_b)
+        ends_a, ends_b = shared_ends(np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b]))
         pairs, times = _linked_pairs(a, b, ends_a, ends_b)
         groups = self._written(a, b, ends_a, ends_b)
         return len(a), len(b), len(ends_a), int(times.sum()), groups, pairs, times
