@@ -1,12 +1,13 @@
 """Round trips through CSV and Parquet, and a stream restarted mid-way."""
 
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from tractlab.sources.csv import csv_scan, csv_sink
+from tractlab.sources.csv import CSV_OPTIONS, csv_scan, csv_sink
 from tractlab.sources.workbook import export_sheets
 from tractlab.streaming.county_rates import run_county_rates
 
@@ -28,13 +29,48 @@ def test_plain_csv_file_is_read_by_many_tasks(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
     try:
         plain = csv_scan(spark, path, schema=df.schema, multi_line=False)
-        assert plain.rdd.getNumPartitions() > 1
-        assert csv_scan(spark, path, schema=df.schema).rdd.getNumPartitions() == 1
-        assert plain.selectExpr("count(*)", "sum(twice)").first() == (1_500_000, 1_500_000 * 1_499_999)
+        for copy in (plain, csv_scan(spark, path, schema=df.schema)):
+            assert copy.rdd.getNumPartitions() > 1
+            assert copy.selectExpr("count(*)", "sum(twice)").first() == (1_500_000, 1_500_000 * 1_499_999)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("split", ["200b", "3k", "1m"])
+def test_fields_with_line_breaks_are_read_across_splits(spark, tmp_path, line_end, split):
+    """Random fields, cut at any place, against Spark's reader of one task per file."""
+    rng = random.Random(split)
+
+    def field():
+        parts = ["a", "\n", '""', ",", "\n\n", " ", "é", "\r\n"]
+        quoted = '"' + "".join(rng.choices(parts, k=rng.randint(0, 60))) + '"'
+        return rng.choice(["", quoted, "".join(rng.choices("abc é1", k=rng.randint(1, 9)))])
+
+    for name in "ab":
+        rows = ["id,x,y", *(f"{name}{k},{field()},{field()}" for k in range(400)), ""]
+        (tmp_path / f"{name}.csv").write_bytes(line_end.join(rows).encode())
+    schema = "id string, x string, y string"
+    usual = (spark.read.options(**CSV_OPTIONS).option("nullValue", "\0").option("multiLine", True)
+             .option("lineSep", line_end).schema(schema).csv(str(tmp_path)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        found = csv_scan(spark, str(tmp_path), schema=schema)
+        assert sorted(map(str, found.collect())) == sorted(map(str, usual.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_files_without_rows(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n\nn,x\n")
+    (tmp_path / "b.csv").write_text("")
+    assert csv_scan(spark, str(tmp_path / "a.csv")).count() == 0
+    assert csv_scan(spark, str(tmp_path / "a.csv")).columns == ["n", "x"]
+    assert csv_scan(spark, str(tmp_path / "b.csv"), schema="n int").columns == ["n"]
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_tract_table_csv_round_trip_is_exact(spark, which):
     from tests.conftest import data_root
