@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tractlab.functions.columns import FLOAT_TYPES, NUMERIC_TYPES, spark_type_name
-from tractlab.operators.quantiles import exact_quantiles
+from tractlab.operators.quantiles import ranked_quantiles
+from tractlab.operators.sorting import running_counts
 
 
 def _lit_str(s: str) -> str:
@@ -160,52 +161,59 @@ def column_kinds(
     return counts.withColumn("kind", kind)
 
 
+def ranked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every distinct value of every column with its number of rows and its rank.
+
+    (column, present, value, level, rows, before, total): numbers are in
+    ``value``, all else as text in ``level``; NULL and NaN are one row with
+    ``present`` false. ``before`` counts the rows with smaller values, ``total``
+    all rows of the column that are present or all that aren't. The table is
+    written once, so whatever is derived from it reads ``df`` no more.
+    """
+    cells = []
+    for c in columns:
+        value = F.when(~_missing(df, c), F.col(f"`{c}`"))
+        numeric = isinstance(df.schema[c].dataType, NUMERIC_TYPES)
+        no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+        cells += [F.lit(c), *((value.cast("double"), no_text) if numeric
+                              else (no_number, value.cast("string")))]
+    long = df.select(F.stack(F.lit(len(columns)), *cells).alias("column", "value", "level"))
+    counts = long.groupBy("column", "value", "level").agg(F.count(F.lit(1)).alias("rows"))
+    present = F.col("value").isNotNull() | F.col("level").isNotNull()
+    return running_counts(counts.withColumn("present", present), ["column", "present"],
+                          [F.col("value"), F.col("level")], F.col("rows"))
+
+
 def column_summary(df: DataFrame) -> DataFrame:
     """Per column: type, mean, exact median, distinct and null counts, std, variance.
 
-    Moments come from one global aggregate; medians from the distributed
-    rank search over the long table; text columns get NULL statistics.
+    All of it follows from one table of distinct values (`ranked_values`), the
+    variance from squared distances to the mean. Text columns get NULL statistics.
     """
-    num = numeric_columns(df)
-    text = [c for c in df.columns if c not in num]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(num):
-        v = F.col(f"`{c}`").cast("double")
-        v = F.when(~F.isnan(v), v)
-        aggs += [F.avg(v).alias(f"_a{i}"), F.stddev_samp(v).alias(f"_s{i}"),
-                 F.var_samp(v).alias(f"_v{i}")]
-    one = df.agg(*aggs)
-    if num:
-        parts = ", ".join(f"{_lit_str(c)}, _a{i}, _s{i}, _v{i}" for i, c in enumerate(num))
-        moments = one.selectExpr(f"stack({len(num)}, {parts}) as (column, mean, std, variance)")
-    else:
-        moments = None
-    miss = missing_report(df)
-    meta = _column_frame(df, df.columns)
-    out = meta.join(miss, "column")
-    dist_num = distinct_counts(df, num) if num else None
-    if text:
-        tl = (df.select(*[F.col(f"`{c}`").alias(c) for c in text])
-              .unpivot([], text, "column", "value").where(F.col("value").isNotNull()))
-        dist_text = (tl.distinct().groupBy("column")
-                     .agg(F.count(F.lit(1)).alias("distinct")))
-        dist = dist_text if dist_num is None else dist_num.unionByName(dist_text)
-    else:
-        dist = dist_num
-    out = out.join(dist, "column", "left")
-    if num:
-        med = exact_quantiles(long_values(df, num), ["column"], "value", [0.5], names=["median"])
-        out = out.join(moments, "column", "left").join(med, "column", "left")
-    else:
-        out = (out.withColumn("mean", F.lit(None).cast("double"))
-               .withColumn("median", F.lit(None).cast("double"))
-               .withColumn("std", F.lit(None).cast("double"))
-               .withColumn("variance", F.lit(None).cast("double")))
-    return out.select(
-        "column", "type", F.col("mean").cast("double"), F.col("median").cast("double"),
-        F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"),
-        F.col("missing").alias("nulls"), F.col("missing_pct").alias("null_pct"),
-        F.col("std").cast("double"), F.col("variance").cast("double"))
+    if not df.columns:
+        raise ValueError("a table without columns has no summary")
+    ranked = ranked_values(df, df.columns)
+    here, rows, value = F.col("present"), F.col("rows"), F.col("value")
+    counts = ranked.groupBy("column").agg(
+        F.sum("rows").alias("all"),
+        F.coalesce(F.sum(F.when(~here, rows)), F.lit(0)).alias("nulls"),
+        F.count_if(here).alias("distinct"),
+        (F.sum(value * rows) / F.sum(F.when(value.isNotNull(), rows))).alias("mean"))
+    squares = (ranked.where(value.isNotNull())
+               .join(F.broadcast(counts.select("column", "mean")), "column")
+               .groupBy("column")
+               .agg(F.sum(rows * (value - F.col("mean")) ** 2).alias("squares"),
+                    F.sum(rows).alias("n")))
+    median = ranked_quantiles(ranked.where(value.isNotNull()), ["column"], "value", "rows",
+                              [0.5], ["median"])
+    variance = F.when(F.col("n") > 1, F.col("squares") / (F.col("n") - 1))
+    return (_column_frame(df, df.columns).join(counts, "column", "left")
+            .join(squares, "column", "left").join(median, "column", "left")
+            .select("column", "type", "mean", "median",
+                    F.coalesce("distinct", F.lit(0)).alias("distinct"),
+                    F.coalesce("nulls", F.lit(0)).alias("nulls"),
+                    (F.col("nulls").cast("double") / F.col("all") * 100.0).alias("null_pct"),
+                    F.sqrt(variance).alias("std"), variance.alias("variance")))
 
 
 def category_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -219,12 +227,14 @@ def category_profile(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         "column", "level", F.col("rows").cast("bigint"), F.col("levels").cast("bigint"))
 
 
-def box_fences(df: DataFrame, columns: Sequence[str], whisker: float = 1.5) -> DataFrame:
-    """(column, n, q1, median, q3, iqr, lo_fence, hi_fence) of each column with values."""
-    long = long_values(df, columns)
-    quart = exact_quantiles(long, ["column"], "value", [0.25, 0.5, 0.75],
-                            names=["q1", "median", "q3"])
-    counts = long.groupBy("column").agg(F.count(F.lit(1)).alias("n"))
+def box_fences(ranked: DataFrame, whisker: float = 1.5) -> DataFrame:
+    """(column, n, q1, median, q3, iqr, lo_fence, hi_fence) of each column with values.
+
+    ``ranked`` holds present numbers only, as `ranked_values` gives them.
+    """
+    quart = ranked_quantiles(ranked, ["column"], "value", "rows", [0.25, 0.5, 0.75],
+                             ["q1", "median", "q3"])
+    counts = ranked.groupBy("column").agg(F.sum("rows").alias("n"))
     iqr = F.col("q3") - F.col("q1")
     return counts.join(quart, "column").select(
         "column", "n", "q1", "median", "q3", iqr.alias("iqr"),
@@ -237,12 +247,13 @@ def box_stats(df: DataFrame, columns: Sequence[str] | None = None, whisker: floa
 
     A whisker is the furthest value within ``whisker`` IQRs of the box. The
     fences table has one row per column, so broadcasting it is bounded by
-    the table's width, and the whiskers are a conditional min and max.
+    the table's width, and the whiskers are a conditional min and max over the
+    distinct values.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    fences = box_fences(df, cols, whisker)
-    long = long_values(df, cols)
-    whiskers = (long.join(F.broadcast(fences.select("column", "lo_fence", "hi_fence")), "column")
+    ranked = ranked_values(df, cols).where("value IS NOT NULL")
+    fences = box_fences(ranked, whisker)
+    whiskers = (ranked.join(F.broadcast(fences.select("column", "lo_fence", "hi_fence")), "column")
                 .groupBy("column")
                 .agg(F.min(F.when(F.col("value") >= F.col("lo_fence"), F.col("value"))).alias("whisker_low"),
                      F.max(F.when(F.col("value") <= F.col("hi_fence"), F.col("value"))).alias("whisker_high")))
@@ -257,7 +268,8 @@ def box_outliers(
 ) -> DataFrame:
     """(key, column, value) for each value strictly beyond its column's fences."""
     cols = list(columns) if columns is not None else numeric_columns(df, exclude=[key])
-    fences = box_fences(df, cols, whisker).select("column", "lo_fence", "hi_fence")
+    ranked = ranked_values(df, cols).where("value IS NOT NULL")
+    fences = box_fences(ranked, whisker).select("column", "lo_fence", "hi_fence")
     long = long_values(df, cols, ids=[key])
     return (long.join(F.broadcast(fences), "column")
             .where((F.col("value") < F.col("lo_fence")) | (F.col("value") > F.col("hi_fence")))

@@ -40,10 +40,22 @@ def exact_quantiles(
     values = df.select(*keys, F.col(value).cast("double").alias("_v")).where(~F.isnan("_v"))
     counts = values.dropna().groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_counts(counts, keys, [F.col("_v")], F.col("_c"), partitions)
+    return ranked_quantiles(ranked, keys, "_v", "_c", probs, names)
+
+
+def ranked_quantiles(
+    ranked: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    rows: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+) -> DataFrame:
+    """Quantiles per group from distinct values with their ``rows``, as `running_counts` ranks them."""
 
     def at(rank: Column) -> Column:
-        covered = (F.col("before") <= rank) & (rank < F.col("before") + F.col("_c"))
-        return F.max(F.when(covered, F.col("_v")))
+        covered = (F.col("before") <= rank) & (rank < F.col("before") + F.col(rows))
+        return F.max(F.when(covered, F.col(value)))
 
     ends = []
     for i, p in enumerate(probs):

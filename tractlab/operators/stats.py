@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractlab.session import checkpoint_dir
 
 _MOMENTS = ("n", "mx", "my", "sxx", "syy", "sxy", "lx", "hx", "ly", "hy")
 
@@ -65,7 +66,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     vals = [F.when(~F.isnan(v), v) for v in vals]
     wide = df.select(*[v.alias(f"_v{i}") for i, v in enumerate(vals)])
     schema = "i int, j int, " + ", ".join(f"{c} double" for c in _MOMENTS)
-    parts = wide.mapInPandas(_pair_moments(p), schema)
+    checkpoint_dir(df.sparkSession)
+    # Written, as both the means and the sums about them are taken from it.
+    parts = wide.mapInPandas(_pair_moments(p), schema).checkpoint(eager=True)
     weighted = [(F.sum(F.col("n") * F.col(m)) / F.sum("n")).alias(f"all_{m}") for m in ("mx", "my")]
     means = parts.groupBy("i", "j").agg(*weighted)
     dx, dy = F.col("mx") - F.col("all_mx"), F.col("my") - F.col("all_my")
