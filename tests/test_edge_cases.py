@@ -205,3 +205,25 @@ def test_map_layers_of_two_folders_stay_readable(spark, sf0001, sf001):
     count = first.count()
     second = io.desert_map_layer(spark, sf001)
     assert first.count() == count < second.count()
+
+
+def test_map_layer_replaces_the_one_at_its_path(spark, sf0001, sf001, tmp_path):
+    from tractlab.plans import io
+    from tractlab.sources.versions import current_table
+    first = io.desert_map_layer(spark, sf0001, str(tmp_path / "layer"))
+    count = first.count()
+    second = io.desert_map_layer(spark, sf001, str(tmp_path / "layer"))
+    assert current_table(spark, str(tmp_path / "layer")).count() == second.count() > count
+    assert first.count() == count
+
+
+def test_repaired_county_names_need_no_repair(spark, odd, tmp_path):
+    from tractlab.plans import cleaning
+    from tractlab.sources.versions import current_table
+    assert cleaning.county_name_repair(spark, odd, str(tmp_path / "names")).count() > 0
+    repaired = current_table(spark, str(tmp_path / "names"))
+    source = spark.read.parquet(f"{odd}/tract_atlas.parquet").distinct()
+    assert repaired.drop("County").exceptAll(source.drop("County")).count() == 0
+    assert repaired.count() == source.count()
+    repaired.write.parquet(str(tmp_path / "again" / "tract_atlas.parquet"))
+    assert cleaning.county_name_repair(spark, str(tmp_path / "again")).count() == 0

@@ -3,11 +3,11 @@
 import pytest
 
 from tests.oracle import assert_same
-from tractlab.plans import cleaning, imputation, io, profiling, reports
+from tractlab.plans import cleaning, imputation, io, profiling, reports, reviews
 from tractlab.plans import sql as reference_sql
 from tractlab.streaming import county_rates
 
-MODULES = [reports, profiling, cleaning, imputation, io, county_rates]
+MODULES = [reports, profiling, cleaning, imputation, io, reviews, county_rates]
 
 
 def job(name):
@@ -28,7 +28,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 ODD = ["county_desert_rates", "county_summary", "impute_by_county", "impute_knn_by_county",
        "box_stats", "column_summary", "correlation_pairs", "sort_rows", "normalize_key",
-       "desert_population", "tract_quality_check", "workbook_long_table"]
+       "desert_population", "tract_quality_check", "workbook_long_table", "county_name_repair",
+       "store_change_by_desert", "url_quality_labels"]
 
 
 @pytest.mark.parametrize("name", ODD)

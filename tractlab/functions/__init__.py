@@ -7,7 +7,6 @@ from tractlab.functions.columns import (
     pad_code,
     round_half_even,
     safe_ratio,
-    sample_skewness,
     spark_type_name,
 )
 
@@ -18,6 +17,5 @@ __all__ = [
     "pad_code",
     "round_half_even",
     "safe_ratio",
-    "sample_skewness",
     "spark_type_name",
 ]

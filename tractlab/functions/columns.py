@@ -88,20 +88,6 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def sample_skewness(c: str | Column) -> Column:
-    """Adjusted sample skewness G1 of the non-null values.
-
-    Spark's ``skewness`` gives the population value g1; G1 multiplies it by
-    sqrt(n(n-1))/(n-2). It is 0 for constant values and NULL for fewer than 3.
-    """
-    col = F.col(c) if isinstance(c, str) else c
-    n = F.count(col).cast("double")
-    m2 = F.var_pop(col)
-    g1 = F.skewness(col)
-    adjusted = g1 * F.sqrt(n * (n - F.lit(1.0))) / (n - F.lit(2.0))
-    return F.when(n < 3, F.lit(None).cast("double")).when(m2 == 0, F.lit(0.0)).otherwise(adjusted)
-
-
 def pad_code(c: str | Column, width: int | None = 11) -> Column:
     """A numeric code as decimal text, left-padded with zeros to ``width``.
 

@@ -9,8 +9,10 @@ from pyspark.sql import types as T
 from tractlab import presets
 from tractlab.operators import geo, sorting, transform
 from tractlab.plans.common import labelled_tracts
+from tractlab.session import checkpoint_dir, output_path
 from tractlab.sources.boundaries import boundary_scan as read_boundaries
-from tractlab.sources.tables import load_tracts
+from tractlab.sources.tables import load_tracts, read_table
+from tractlab.sources.versions import replace_table
 
 KEY = presets.KEY
 
@@ -62,3 +64,23 @@ def attach_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     bounds = read_boundaries(spark, folder).select("GEOID", "ALAND", "AWATER", "geometry", "crs")
     return geo.attach_boundaries(tracts, bounds).select(
         KEY, "GEOID", "ALAND", "AWATER", "geometry", "crs")
+
+
+def county_name_repair(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Tracts whose county name isn't the usual one of their county code, with that name.
+
+    The usual name is the one that most tracts with the code carry, without white
+    space at its ends. All distinct tracts are written with it, to ``path`` (as the
+    new version of that table) or beside the session's other outputs.
+    """
+    checkpoint_dir(spark)
+    tracts = read_table(spark, folder, "tract_atlas").distinct().withColumn(
+        "_code", F.floor(F.col(presets.KEY) / 1_000_000))
+    name = F.regexp_replace(presets.COUNTY, r"(?U)^\s+|\s+$", "")
+    names = tracts.groupBy("_code", name.alias("_name")).count().where("_name != ''")
+    usual = names.groupBy("_code").agg(F.min(F.struct(-F.col("count"), "_name"))["_name"].alias("_usual"))
+    named = tracts.join(usual, "_code", "left").checkpoint(eager=True)
+    repaired = named.withColumn(presets.COUNTY, F.coalesce("_usual", presets.COUNTY))
+    replace_table(repaired.drop("_code", "_usual"), path or output_path(spark, "named_tracts"))
+    return named.where(F.col("_usual").isNotNull() & ~F.col(presets.COUNTY).eqNullSafe(F.col("_usual"))).select(
+        presets.KEY, F.col(presets.COUNTY).alias("stored"), F.col("_usual").alias("repaired"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlab import presets
+from tractlab.functions.columns import nulls_for_nan
 from tractlab.operators import compare, stats
 from tractlab.operators.geo import attach_boundaries
-from tractlab.operators.transform import recode_values
+from tractlab.operators.transform import fill_constant, recode_values, rename_columns
 from tractlab.plans.common import labelled_tracts
 from tractlab.sources.tables import read_table
 
@@ -194,3 +197,30 @@ def desert_population(spark: SparkSession, folder: str) -> DataFrame:
         F.try_divide(100.0 * F.col("desert_people"), F.col("people")).alias("desert_pct"),
         "homes", "desert_homes",
         (F.col("land") / 1_000_000).alias("land_km2"), (F.col("desert_land") / 1_000_000).alias("desert_land_km2"))
+
+
+def store_change_by_desert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores of each kind in 2011 and 2016, by whether their county has food deserts.
+
+    A county counts for a kind if both years are known. Counties without any tract
+    are ``Unknown``; the 15 rows appear even if no county falls on them.
+    """
+    code = F.floor(F.col(presets.KEY) / 1_000_000).cast("bigint")
+    counties = labelled_tracts(spark, folder, []).groupBy(code.alias("FIPS")).agg(
+        F.max(presets.LABEL).alias("desert"))
+    counties = recode_values(counties, ["desert"])
+    sheet = nulls_for_nan(read_table(spark, folder, "env_stores")).join(counties, "FIPS", "left")
+    sheet = sheet.fillna("Unknown", ["desert"])
+    parts = []
+    for kind in presets.STORE_KINDS:
+        years = {f"{kind}11": "stores_2011", f"{kind}16": "stores_2016"}
+        parts.append(rename_columns(sheet.select("desert", *years), years).dropna()
+                     .select(F.lit(kind).alias("store"), "*"))
+    sums = reduce(DataFrame.unionByName, parts).groupBy("store", "desert").agg(
+        F.count(F.lit(1)).alias("counties"), F.sum("stores_2011").alias("stores_2011"),
+        F.sum("stores_2016").alias("stores_2016"))
+    every = spark.createDataFrame([(k, d) for k in presets.STORE_KINDS for d in ("Yes", "No", "Unknown")],
+                                  "store string, desert string")
+    out = fill_constant(every.join(sums, ["store", "desert"], "left"), 0)
+    change = F.try_divide(100 * (F.col("stores_2016") - F.col("stores_2011")), F.col("stores_2011"))
+    return out.withColumn("change_pct", change)

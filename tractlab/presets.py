@@ -86,3 +86,6 @@ BOOST_GRID = {
     "min_child_weight": (1.0, 5.0, 10.0),
     "gamma": (0.5, 1.0, 1.5, 2.0, 5.0),
 }
+
+#: Store kinds of the workbook, as their columns are named before the year.
+STORE_KINDS = ("GROC", "SUPERC", "CONVS", "SPECS", "WICS")

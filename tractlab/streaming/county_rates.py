@@ -4,8 +4,9 @@ Each tract code is kept once in the de-duplication state, so exact repeats
 count once even when they arrive in different micro-batches. County counts
 are streaming aggregation state. Both live in the query's checkpoint, which
 also records the files already read, so a restarted query neither counts a
-tract twice nor misses one. Every micro-batch rewrites the whole county
-table (complete mode), which makes a replayed batch harmless.
+tract twice nor misses one. Every micro-batch writes the whole county table anew
+(complete mode), which makes a replayed batch harmless; results of earlier runs
+stay readable.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tractlab import presets
 from tractlab.functions.columns import desert_rule
 from tractlab.operators.compare import with_rate
 from tractlab.session import lasting_path
+from tractlab.sources.versions import current_table, replace_table
 
 KEY = presets.KEY
 COUNTY = presets.COUNTY
@@ -56,7 +58,7 @@ def run_county_rates(
     counts = county_counts(reader.parquet(source))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        replace_table(batch, table)
 
     query = (counts.writeStream.outputMode("complete")
              .foreachBatch(publish)
@@ -64,7 +66,7 @@ def run_county_rates(
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return with_rate(spark.read.parquet(table))
+    return with_rate(current_table(spark, table))
 
 
 def county_desert_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,5 +78,5 @@ def county_desert_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
     source = f"{folder.rstrip('/')}/tract_atlas*.parquet"
     schema = spark.read.parquet(f"{folder.rstrip('/')}/tract_atlas.parquet").schema
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    base = lasting_path(spark, f"county_rate_stream_{tag}")
+    base = lasting_path(spark, f"county_rates_{tag}")
     return run_county_rates(spark, source, schema, f"{base}/checkpoint", f"{base}/table")
