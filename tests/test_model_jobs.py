@@ -155,3 +155,15 @@ def test_quality_check_sets_faulty_tracts_aside(spark, sf001, tmp_path):
 def test_county_rates_plan_without_sorting(spark, sf001):
     plan = reports.county_desert_rates(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_refit_uses_the_selected_features(spark, sf0001, monkeypatch):
+    from tractlab.operators import selection
+    from tractlab.plans import modelling
+    names = modelling.FEATURES
+    ranks = spark.createDataFrame([(f, 1, f in names[2:5]) for f in names],
+                                  "feature string, rank int, selected boolean")
+    monkeypatch.setattr(selection, "select_features_rfe", lambda *_: ranks)
+    found = modelling.refit_selected(spark, sf0001).orderBy("split").collect()
+    expected = modelling._refit_scores(spark, sf0001, [2, 3, 4], 2020).orderBy("split").collect()
+    assert found == expected and [r["split"] for r in found] == ["test", "train"]

@@ -94,7 +94,23 @@ def test_grid_search_scores_equal_single_fits(spark):
             held = fitted.transform(df.where(F.col("fold") == f)).select("label", "prediction").collect()
             accs.append(np.mean([p["label"] == p["prediction"] for p in held]))
         assert r["mean_accuracy"] == pytest.approx(float(np.mean(accs)), abs=1e-12)
-    assert len(model.trees[0].cuts) == best["max_depth"] and len(model.trees) == 5
+    assert model.getNumTrees == 5 and max(t.depth for t in model.trees) <= best["max_depth"]
+
+
+def test_best_setting_is_refitted_on_all_rows(spark, monkeypatch):
+    from tractlab.operators import boosting, selection
+    df = _toy_folds(spark).cache()
+    fitted, fit_rows = [], boosting.fit_rows
+    monkeypatch.setattr(boosting, "fit_rows", lambda rows, key: fit_rows(rows, key, max_rows=60))
+    usual = selection.models.boosted
+    monkeypatch.setattr(selection.models, "boosted",
+                        lambda rows, **kw: fitted.append(rows.count()) or usual(rows, **kw))
+    grid = {"max_depth": [2], "subsample": [1.0], "colsample": [1.0],
+            "min_child_weight": [1.0], "gamma": [0.5]}
+    _, model, _ = selection.grid_search(spark, df, "key", grid, folds=3, rounds=5)
+    assert fitted == [df.count()] and df.count() > 120
+    right = model.transform(df).where("prediction = label").count()
+    assert right > 0.8 * df.count()
 
 
 def test_boosted_stump_finds_the_best_split():

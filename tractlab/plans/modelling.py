@@ -19,7 +19,7 @@ from tractlab.operators import evaluate, features, impute, models, selection
 from tractlab.operators.sorting import global_positions, group_positions
 from tractlab.operators.transform import label_desert
 from tractlab.plans.common import labelled_tracts
-from tractlab.session import checkpoint_dir
+from tractlab.session import checkpoint_dir, output_path
 from tractlab.sources.tables import load_tracts
 
 KEY = presets.KEY
@@ -151,20 +151,13 @@ def boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     return _score(_boosted_model(rows.where(F.col("split") == "train")), rows)
 
 
-def _rfe(spark: SparkSession, folds: DataFrame) -> DataFrame:
-    cached = folds.cache()
-    result = selection.select_features_rfe(spark, cached, FEATURES)
-    cached.unpersist()
-    return result
-
-
 def select_features_rfe(spark: SparkSession, folder: str) -> DataFrame:
     """(feature, rank, selected) from recursive elimination with five-fold F1."""
-    return _rfe(spark, _train_folds(spark, folder))
+    return selection.select_features_rfe(spark, _train_folds(spark, folder), FEATURES)
 
 
 def _selected(spark: SparkSession, folds: DataFrame) -> list[int]:
-    chosen = {r["feature"] for r in _rfe(spark, folds).where("selected").collect()}
+    chosen = {r["feature"] for r in selection.select_features_rfe(spark, folds, FEATURES).where("selected").collect()}
     return [i for i, name in enumerate(FEATURES) if name in chosen]
 
 
@@ -189,9 +182,15 @@ def _grid(spark: SparkSession, folds: DataFrame):
     return selection.grid_search(spark, _ratio(folds), KEY, presets.BOOST_GRID, folds=5)
 
 
-def grid_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean five-fold accuracy of each of the 540 boosting settings; the best marked."""
-    return _grid(spark, _train_folds(spark, folder))[0]
+def grid_search(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Mean five-fold accuracy of each of the 540 boosting settings; the best marked.
+
+    The best setting's model, refitted on all training rows, is saved to the new
+    folder ``path`` or beside the session's other outputs.
+    """
+    scores, model, _ = _grid(spark, _train_folds(spark, folder).checkpoint(eager=True))
+    model.save(path or output_path(spark, "tuned_trees"))
+    return scores
 
 
 def _compare(spark: SparkSession, folder: str, summary: Callable[[DataFrame], DataFrame]) -> list[tuple]:
