@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractlab.llm.storage import materialise
+from tractlab.llm.storage import materialise, unused_name
 from tractlab.llm.words import WordHashes, rolling_hashes
 
 MIN_TILE = 5
@@ -259,5 +259,6 @@ def drop_contaminated(
     """
     leaked = contaminated_documents(documents, benchmark, key=key, **options)
     # Written first, so that Spark knows its size when it picks the join.
-    leaked = materialise(leaked.select(F.col(key).alias("_id")).distinct(), "leaked")
-    return documents.join(leaked, documents[key] == F.col("_id"), "left_anti")
+    other = unused_name(documents)
+    leaked = materialise(leaked.select(F.col(key).alias(other)).distinct(), "leaked")
+    return documents.join(leaked, documents[key] == leaked[other], "left_anti")

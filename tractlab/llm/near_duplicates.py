@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractlab.llm.components import connected_components
-from tractlab.llm.storage import materialise
+from tractlab.llm.storage import materialise, unused_name
 from tractlab.llm.words import ShingleSets, WordHashes, shingle_set
 
 HALF_MINHASHES = 3
@@ -224,14 +224,15 @@ def drop_near_duplicates(documents: DataFrame, *, key: str = "doc_id", **options
     The document with the smallest key stays, once if its row is repeated.
     Rows with a null key stay. ``options`` are those of `near_duplicates`.
     """
+    other = unused_name(documents)
     groups = near_duplicates(documents, key=key, **options).select(
-        F.col(key).alias("_id"), "kept", "n_rows"
+        F.col(key).alias(other), "kept", "n_rows"
     )
     # Written first, so that Spark knows its size when it picks the join.
     marked = materialise(groups.where("not kept or n_rows > 1"), "marked")
-    same = documents[key] == F.col("_id")
+    same = documents[key] == marked[other]
     single = documents.join(marked, same, "left_anti")
-    repeated = marked.where("kept")
+    repeated = marked.where(marked["kept"])
     if repeated.isEmpty():
         return single
     return single.unionByName(documents.join(repeated, same, "left_semi").dropDuplicates([key]))

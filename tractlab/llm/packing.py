@@ -1,9 +1,9 @@
 """Best-fit packing of documents into training sequences, with conflicts.
 
 A bin is one training sequence of at most `CAPACITY` words. It never holds two
-copies of one text or two members of one cluster, nor more than `PER_SOURCE` pieces of one source. Documents
-are placed longest first, each into the fullest bin that has room and no
-conflict.
+copies or near copies of one text or two members of one cluster, nor more than
+`PER_SOURCE` pieces of one source. Documents are placed longest first, each into
+the fullest bin that has room and no conflict.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractlab.llm.near_groups import near_groups
+from tractlab.llm.words import WordHashes
+
 CAPACITY = 2048
 PER_SOURCE = 8
 #: Documents packed together; bounds memory and the search for a bin.
@@ -89,25 +92,28 @@ def _bits(values: list, least: int) -> dict:
     return {v: 1 << k for k, v in enumerate(common)}
 
 
-def pack(rows: list[tuple], capacity: int, per_source: int) -> list[list[tuple]]:
+def pack(
+    rows: list[tuple], capacity: int, per_source: int, known: WordHashes | None = None
+) -> list[list[tuple]]:
     """Bins of pieces ``(key, piece number, words, text)`` of ``(key, text, source, cluster)`` rows."""
+    groups = near_groups([row[1] for row in rows], known or WordHashes())
+    members = Counter(groups)
     pieces = []
-    for key, text, source, cluster in rows:
+    for (key, text, source, cluster), group in zip(rows, groups, strict=True):
+        near = ("near", group) if members[group] > 1 else None
+        chosen = None if cluster is None else ("cluster", cluster)
         for number, (part, size) in enumerate(cut(text, capacity)):
             copy = xxhash.xxh3_128_intdigest(part.encode("utf-8", "surrogatepass"))
-            group = None if cluster is None else ("cluster", cluster)
-            pieces.append((size, key, number, part, copy, group, source))
+            pieces.append((size, key, number, part, source, (copy, near, chosen)))
     pieces.sort(key=lambda p: -p[0])
-    copy_bits = _bits([value for p in pieces for value in p[4:6]], 1)
-    source_bits = _bits([p[6] for p in pieces], per_source)
+    copy_bits = _bits([value for p in pieces for value in p[5]], 1)
+    source_bits = _bits([p[4] for p in pieces], per_source)
     bins = Bins(capacity, per_source)
-    for size, key, number, part, copy, group, source in pieces:
-        bins.place(
-            (key, number, size, part),
-            size,
-            copy_bits.get(copy, 0) | copy_bits.get(group, 0),
-            source_bits.get(source, 0),
-        )
+    for size, key, number, part, source, alike in pieces:
+        bits = 0
+        for value in alike:
+            bits |= copy_bits.get(value, 0)
+        bins.place((key, number, size, part), size, bits, source_bits.get(source, 0))
     return bins.held
 
 
@@ -129,8 +135,8 @@ def pack_documents(
 
     Each partition is packed by itself, `BATCH` documents at a time, so
     nothing is shuffled and no source or group of copies meets in one task.
-    Documents with the same value in the column ``cluster``, such as near
-    copies, never share a sequence.
+    Near copies (`near_groups`) never share a sequence, nor do documents with the
+    same value in the column ``cluster``, if one is named.
 
     - Null texts count as empty. Texts without words take no room but keep
       their place in some bin, so every document is in the result.
@@ -141,13 +147,14 @@ def pack_documents(
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         next_bin = TaskContext.get().partitionId() << 40
+        known = WordHashes()
         for batch in batches:
             for start in range(0, len(batch), BATCH):
                 part = batch.iloc[start : start + BATCH]
                 keys = part["id"].astype(object).where(part["id"].notna(), None)
                 groups = part["cluster"].astype(object).where(part["cluster"].notna(), None)
                 rows = zip(keys, part["body"], part["origin"], groups, strict=True)
-                bins = pack(list(rows), capacity, per_source)
+                bins = pack(list(rows), capacity, per_source, known)
                 yield pd.DataFrame(
                     [
                         (

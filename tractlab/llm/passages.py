@@ -20,7 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
@@ -41,6 +41,10 @@ RESUME_WORDS = 3
 SKIP_COST = 4
 #: An alignment grows no further when its score is this far below its best.
 MAX_DROP = SKIP_COST * MIN_WORDS
+#: Words on both sides of a pair's seeds that are compared at first.
+REACH = 48
+#: A seed is common if more than one in so many rows has it.
+COMMON_SHARE = 100_000
 
 #: Start in one text, start in the other, and length of a run of equal words.
 Run = tuple[int, int, int]
@@ -257,12 +261,16 @@ def _parts(runs: list[Run]) -> Iterator[Passage]:
 
 
 def align(
-    one: np.ndarray, other: np.ndarray, chains: list[list[tuple[int, int]]]
+    one: np.ndarray,
+    other: np.ndarray,
+    chains: list[list[tuple[int, int]]],
+    paths: list[list[Run]] | None = None,
 ) -> list[Passage]:
     """Passages ``(start, end, other start, other end, identity)`` around chains.
 
     Each chain is aligned as a whole, with the gaps between its seeds. Seeds
-    that lie in a passage or an alignment already found are part of it.
+    that lie in a passage or an alignment already found are part of it. The
+    alignments are added to ``paths``, if given.
     """
     found: list[Passage] = []
     aligned: dict[int, list[tuple[int, int]]] = {}
@@ -279,6 +287,8 @@ def align(
         runs = _path(one, other, left)
         if not runs:
             continue
+        if paths is not None:
+            paths.append(runs)
         for a, b, n in runs:
             aligned.setdefault(b - a, []).append((a, a + n))
         for new in _parts(runs):
@@ -362,36 +372,95 @@ def _full_runs():
 
 
 _PASSAGE = "start int, end int, other_start int, other_end int, identity double"
+_PASSAGES = f"array<struct<{_PASSAGE.replace(' ', ':').replace(',:', ',')}>>"
+_STRETCH = "words string, first int, before boolean, after boolean"
+
+
+def _stretch():
+    """The words around the seeds of a pair, the first one's number, and whether more precede or follow."""
+
+    @F.pandas_udf(_STRETCH)
+    def stretch(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        last, words = None, []
+        for seeds, texts in batches:
+            rows = []
+            for at, text in zip(seeds, texts, strict=True):
+                if text != last:  # the pairs of a document follow each other
+                    last, words = text, text.encode("utf-8", "surrogatepass").split()
+                low = max(0, int(at.min()) - REACH)
+                high = int(at.max()) + SEED_WORDS + REACH
+                part = b" ".join(words[low:high]).decode("utf-8", "surrogatepass")
+                rows.append((part, low, low > 0, high < len(words)))
+            yield pd.DataFrame(rows, columns=[f.split()[0] for f in _STRETCH.split(", ")])
+
+    return stretch
+
+
+def _at_edge(paths: list[list[Run]], size: int, side: int, before: bool, after: bool) -> bool:
+    """Whether an alignment could look beyond a stretch of ``size`` words that ends inside its text."""
+    seen = MAX_SKIP + RESUME_WORDS
+    return any(
+        (before and runs[0][side] < seen) or (after and runs[-1][side] + runs[-1][2] + seen > size)
+        for runs in paths
+    )
 
 
 def _aligned():
-    @F.pandas_udf(f"array<struct<{_PASSAGE.replace(' ', ':').replace(',:', ',')}>>")
+    @F.pandas_udf(f"passages {_PASSAGES}, cut boolean")
     def aligned(
-        batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]],
-    ) -> Iterator[pd.Series]:
+        batches: Iterator[tuple[pd.Series, pd.Series, pd.DataFrame, pd.DataFrame]],
+    ) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         names = [field.split()[0] for field in _PASSAGE.split(", ")]
-        for here, there, texts, others in batches:
+        for here, there, ones, others in batches:
             out = []
-            for a, b, text, other in zip(here, there, texts, others, strict=True):
-                chains = chain_seeds(list(zip(a.tolist(), b.tolist(), strict=True)))
-                found = align(word_hashes(text, known), word_hashes(other, known), chains)
-                out.append([dict(zip(names, p, strict=True)) for p in found])
-            yield pd.Series(out, dtype=object)
+            sides = (frame.itertuples(index=False, name=None) for frame in (ones, others))
+            for a, b, one, other in zip(here, there, *sides, strict=True):
+                (text, low, *ends), (other_text, other_low, *other_ends) = one, other
+                words, other_words = word_hashes(text, known), word_hashes(other_text, known)
+                seeds = zip((a - low).tolist(), (b - other_low).tolist(), strict=True)
+                paths: list[list[Run]] = []
+                found = align(words, other_words, chain_seeds(list(seeds)), paths)
+                cut = _at_edge(paths, len(words), 0, *ends) or _at_edge(
+                    paths, len(other_words), 1, *other_ends
+                )
+                moved = [
+                    (s + low, e + low, t + other_low, f + other_low, same)
+                    for s, e, t, f, same in found
+                ]
+                out.append(([dict(zip(names, p, strict=True)) for p in moved], cut))
+            yield pd.DataFrame(out, columns=["passages", "cut"])
 
     return aligned
 
 
-def _linked(sampled: DataFrame) -> DataFrame:
+def _common(sampled: DataFrame) -> DataFrame:
+    """Seeds that more than one in `COMMON_SHARE` rows has; there are fewer than that."""
+    least = sampled.count() / COMMON_SHARE
+    counts = sampled.groupBy("seed").agg(F.count("*").alias("n"))
+    return materialise(counts.where(F.col("n") > least).select("seed"), "common-seeds")
+
+
+def _by_seed(sampled: DataFrame, table: DataFrame, common: DataFrame) -> DataFrame:
+    """``sampled`` joined with ``table`` by seed; rows of common seeds stay where they are."""
+    common = F.broadcast(common)
+    rare = sampled.join(common, "seed", "left_anti").join(table, "seed")
+    return rare.unionByName(
+        sampled.join(F.broadcast(table.join(common, "seed", "left_semi")), "seed")
+    )
+
+
+def _linked(sampled: DataFrame, common: DataFrame) -> DataFrame:
     """Pairs of a document and the smallest one that shares a seed, with all such seeds."""
-    first = (
+    first = materialise(
         sampled.groupBy("seed")
         .agg(F.min(F.struct("id", "at")).alias("least"), F.max("id").alias("last"))
         .where("least.id < last")
-        .select("seed", F.col("least.id").alias("other"), F.col("least.at").alias("there"))
+        .select("seed", F.col("least.id").alias("other"), F.col("least.at").alias("there")),
+        "first-holders",
     )
     return (
-        sampled.join(first, "seed")
+        _by_seed(sampled, first, common)
         .where(F.col("id") != F.col("other"))
         .groupBy("id", "other")
         .agg(F.collect_list(F.struct("at", "there")).alias("m"))
@@ -399,20 +468,43 @@ def _linked(sampled: DataFrame) -> DataFrame:
 
 
 def _compared(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Passages ``p`` of the pairs ``id`` and ``other``."""
+    """Passages ``p`` of the pairs ``id`` and ``other``.
+
+    Only the words around the seeds of a pair are moved. Where an alignment
+    reaches their edge, the pair is compared again with both whole texts.
+    """
     texts = materialise(
         rows.join(
             pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "id", "left_semi"
         ).dropDuplicates(["id"]),
         "passage-texts",
     )
-    return (
-        pairs.join(texts, "id")
-        .join(texts.toDF("other", "other_body"), "other")
-        .select(
-            "id", "other", F.explode(_aligned()("m.at", "m.there", "body", "other_body")).alias("p")
+    others = texts.toDF("other", "other_body")
+
+    def whole(text: str) -> Column:
+        no = F.lit(False)
+        return F.struct(
+            F.col(text).alias("words"), F.lit(0).alias("first"), no.alias("before"), no.alias("after")
+        )
+
+    def compared(chosen: DataFrame, one: Column, other: Column) -> DataFrame:
+        # The stretch of one text is cut before the pair moves on to the other's.
+        return (
+            chosen.join(texts, "id")
+            .select("id", "other", "m", one.alias("one"))
+            .join(others, "other")
+            .select("id", "other", "m", "one", other.alias("two"))
+            .select("id", "other", _aligned()("m.at", "m.there", "one", "two").alias("r"))
+            .select("id", "other", "r.*")
         )
+
+    near = materialise(
+        compared(pairs, _stretch()("m.at", "body"), _stretch()("m.there", "other_body")),
+        "near-seeds",
     )
+    again = pairs.join(near.where("cut").select("id", "other"), ["id", "other"], "left_semi")
+    found = near.where("not cut").unionByName(compared(again, whole("body"), whole("other_body")))
+    return found.select("id", "other", F.explode("passages").alias("p"))
 
 
 def repeated_passages(
@@ -442,7 +534,8 @@ def repeated_passages(
         .select("id", F.col("s.seeds").alias("seed"), F.col("s.at").alias("at")),
         "seeds",
     )
-    pairs = materialise(_linked(sampled), "passage-pairs")
+    common = _common(sampled)
+    pairs = materialise(_linked(sampled, common), "passage-pairs")
     found = materialise(_compared(rows, pairs), "passages")
     # Fragments in earlier documents can take all seeds of a longer passage.
     # Where seeds are left unexplained, whole runs of `MIN_WORDS` words link
@@ -466,7 +559,7 @@ def repeated_passages(
         "open-seeds",
     )
     holders = materialise(
-        sampled.join(seeds, "seed").groupBy("id").agg(F.collect_list("at").alias("at")),
+        _by_seed(sampled, seeds, common).groupBy("id").agg(F.collect_list("at").alias("at")),
         "seed-holders",
     )
     runs = materialise(
@@ -478,7 +571,7 @@ def repeated_passages(
     )
     covered = found.groupBy("id").agg(F.collect_list("p").alias("p"))
     links = (
-        materialise(_linked(runs), "run-links")
+        materialise(_linked(runs, _common(runs)), "run-links")
         .join(covered, "id", "left")
         .withColumn(
             "m",

@@ -23,3 +23,9 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     path = new_path(df, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused_name(df: DataFrame) -> str:
+    """A column name that ``df`` doesn't have, in any case of letters."""
+    taken = {name.lower() for name in df.columns}
+    return next(name for k in range(len(taken) + 1) if (name := f"key_{k}") not in taken)
