@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from tractlab.llm.storage import materialise
+from tractlab.llm.storage import bucketed, materialise
 from tractlab.llm.words import WordHashes, rolling_hashes, word_hashes
 
 SEED_WORDS = 8
@@ -434,11 +434,24 @@ def _aligned():
     return aligned
 
 
-def _common(sampled: DataFrame) -> DataFrame:
-    """Seeds that more than one in `COMMON_SHARE` rows has; there are fewer than that."""
-    least = sampled.count() / COMMON_SHARE
-    counts = sampled.groupBy("seed").agg(F.count("*").alias("n"))
-    return materialise(counts.where(F.col("n") > least).select("seed"), "common-seeds")
+def _first_holders(sampled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The smallest document of each seed that several have, and the common ones of these seeds.
+
+    A common seed is in more than one of `COMMON_SHARE` rows, so there are fewer than that.
+    """
+    first = materialise(
+        sampled.groupBy("seed")
+        .agg(
+            F.min(F.struct("id", "at")).alias("least"),
+            F.max("id").alias("last"),
+            F.count("*").alias("n"),
+        )
+        .where("least.id < last")
+        .select("seed", F.col("least.id").alias("other"), F.col("least.at").alias("there"), "n"),
+        "first-holders",
+    )
+    common = first.where(F.col("n") > sampled.count() / COMMON_SHARE).select("seed")
+    return first.drop("n"), common
 
 
 def _by_seed(sampled: DataFrame, table: DataFrame, common: DataFrame) -> DataFrame:
@@ -450,15 +463,8 @@ def _by_seed(sampled: DataFrame, table: DataFrame, common: DataFrame) -> DataFra
     )
 
 
-def _linked(sampled: DataFrame, common: DataFrame) -> DataFrame:
+def _linked(sampled: DataFrame, first: DataFrame, common: DataFrame) -> DataFrame:
     """Pairs of a document and the smallest one that shares a seed, with all such seeds."""
-    first = materialise(
-        sampled.groupBy("seed")
-        .agg(F.min(F.struct("id", "at")).alias("least"), F.max("id").alias("last"))
-        .where("least.id < last")
-        .select("seed", F.col("least.id").alias("other"), F.col("least.at").alias("there")),
-        "first-holders",
-    )
     return (
         _by_seed(sampled, first, common)
         .where(F.col("id") != F.col("other"))
@@ -467,18 +473,12 @@ def _linked(sampled: DataFrame, common: DataFrame) -> DataFrame:
     )
 
 
-def _compared(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+def _compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Passages ``p`` of the pairs ``id`` and ``other``.
 
     Only the words around the seeds of a pair are moved. Where an alignment
     reaches their edge, the pair is compared again with both whole texts.
     """
-    texts = materialise(
-        rows.join(
-            pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "id", "left_semi"
-        ).dropDuplicates(["id"]),
-        "passage-texts",
-    )
     others = texts.toDF("other", "other_body")
 
     def whole(text: str) -> Column:
@@ -534,12 +534,28 @@ def repeated_passages(
         .select("id", F.col("s.seeds").alias("seed"), F.col("s.at").alias("at")),
         "seeds",
     )
-    common = _common(sampled)
-    pairs = materialise(_linked(sampled, common), "passage-pairs")
-    found = materialise(_compared(rows, pairs), "passages")
-    # Fragments in earlier documents can take all seeds of a longer passage.
-    # Where seeds are left unexplained, whole runs of `MIN_WORDS` words link
-    # documents: whoever has one has a passage.
+    first, common = _first_holders(sampled)
+    pairs = materialise(_linked(sampled, first, common), "passage-pairs")
+    with bucketed(rows.dropDuplicates(["id"]), "id") as texts:
+        found = materialise(_compared(texts, pairs), "passages")
+        links = _links_of_runs(texts, sampled, common, pairs, found)
+        more = _compared(texts, materialise(links, "run-pairs"))
+        more = materialise(more.join(found, ["id", "other", "p"], "left_anti"), "more-passages")
+    return found.unionByName(more).select(
+        F.col("id").alias(key), "p.start", "p.end", "other", "p.other_start", "p.other_end",
+        "p.identity",
+    )
+
+
+def _links_of_runs(
+    texts: DataFrame, sampled: DataFrame, common: DataFrame, pairs: DataFrame, found: DataFrame
+) -> DataFrame:
+    """Pairs that share a run of `MIN_WORDS` words which no passage in ``found`` explains.
+
+    Fragments in earlier documents can take all seeds of a longer passage. Where
+    seeds are left unexplained, whole runs link documents: whoever has one has a
+    passage.
+    """
     nothing = F.lit(None).cast("int")
     loose = (
         pairs.select("id", F.col("m.at").alias("at"), nothing.alias("start"), nothing.alias("end"))
@@ -563,15 +579,15 @@ def repeated_passages(
         "seed-holders",
     )
     runs = materialise(
-        rows.join(holders, "id")
+        holders.join(texts, "id")
         .select("id", _full_runs()("at", "body").alias("s"))
         .select("id", F.explode(F.arrays_zip("s.runs", "s.at")).alias("s"))
         .select("id", F.col("s.runs").alias("seed"), F.col("s.at").alias("at")),
         "full-runs",
     )
     covered = found.groupBy("id").agg(F.collect_list("p").alias("p"))
-    links = (
-        materialise(_linked(runs, _common(runs)), "run-links")
+    return (
+        materialise(_linked(runs, *_first_holders(runs)), "run-links")
         .join(covered, "id", "left")
         .withColumn(
             "m",
@@ -586,8 +602,3 @@ def repeated_passages(
         .where(F.size("m") > 0)
         .select("id", "other", "m")
     )
-    more = _compared(rows, materialise(links, "run-pairs")).join(found, ["id", "other", "p"], "left_anti")
-    return found.unionByName(more).select(
-        F.col("id").alias(key), "p.start", "p.end", "other", "p.other_start", "p.other_end",
-        "p.identity",
-    )
