@@ -7,6 +7,7 @@ import gzip
 import itertools
 import random
 import re
+import time
 from pathlib import Path
 
 import numpy as np
@@ -364,3 +365,52 @@ def test_fragments_in_earlier_documents_do_not_hide_a_passage(spark):
     found = passages.repeated_passages(table(spark, texts)).collect()
     assert {(r["doc_id"], r["other"], r["start"], r["end"]) for r in found} == expected
     assert len(found) == len(expected)
+
+
+def test_a_bad_branch_deep_in_the_path_is_blocked(spark):
+    rows = []
+    for k in range(400):
+        branch = "/a/b/c/d/bad" if k % 2 else "/a/b/c/d/good"
+        rows.append((k, f"http://h.org{branch}/e{k % 7}/{k}", bool(k % 2) if k % 4 < 2 else None))
+    rows.append((400, "http://h.org" + "/x" * 3_000, None))
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    found = {r["page_id"]: r["verdict"] for r in urls.filter_urls(pages, [], bad=F.col("bad")).collect()}
+    assert found == {k: "block" if k % 2 and k < 400 else "allow" for k in range(401)}
+
+
+def plain_tiles(item, document, least):
+    """The longest free common run again and again, found by trying every pair of starts."""
+    item, document, covered = list(item), list(document), 0
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(item)):
+            for b in range(len(document)):
+                n = 0
+                while a + n < len(item) and b + n < len(document) and item[a + n] == document[b + n] >= 0:
+                    n += 1
+                best = max(best, (n, -a, -b))
+        n, a, b = best[0], -best[1], -best[2]
+        if n < least:
+            return covered
+        item[a : a + n], document[b : b + n], covered = [-1] * n, [-2] * n, covered + n
+
+
+def test_tiles_cover_as_much_as_by_trying_every_start():
+    rng = random.Random(8)
+    for _ in range(150):
+        letters = rng.choice([2, 4, 30])
+        item = [rng.randrange(letters) for _ in range(rng.randint(0, 40))]
+        document = [rng.randrange(-1, letters) for _ in range(rng.randint(0, 60))]
+        document += item[10:25] + item[:12]
+        tiles = contamination.greedy_tiles(item, document, 5)
+        assert [t[2] for t in tiles] == sorted((t[2] for t in tiles), reverse=True)
+        for a, b, n in tiles:
+            assert item[a : a + n] == document[b : b + n]
+        assert sum(t[2] for t in tiles) == plain_tiles(item, document, 5)
+
+
+def test_repeated_tokens_are_tiled_quickly():
+    start = time.process_time()
+    assert contamination.greedy_tiles([7] * 1_000, [7] * 10_000) == [(0, 0, 1_000)]
+    assert sum(t[2] for t in contamination.greedy_tiles([7] * 1_000, ([7] * 499 + [1]) * 20)) == 998
+    assert time.process_time() - start < 5

@@ -42,12 +42,12 @@ def token_hashes(text: str | None, known: WordHashes) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
 
 
-def _windows(tokens: list[int], free: list[bool], size: int) -> Iterator[tuple[int, int]]:
-    """Start and Karp-Rabin hash of every free window of ``size`` tokens."""
+def _windows(tokens: list[int], size: int) -> Iterator[tuple[int, int]]:
+    """Start and Karp-Rabin hash of every window of ``size`` tokens, none of them negative."""
     top = pow(_BASE, size - 1, _PRIME)
     run = value = 0
     for end, token in enumerate(tokens):
-        if not free[end]:
+        if token < 0:
             run = value = 0
             continue
         if run == size:
@@ -59,6 +59,19 @@ def _windows(tokens: list[int], free: list[bool], size: int) -> Iterator[tuple[i
             yield end - size + 1, value
 
 
+def _common_run(one: list[int], start: int, other: list[int], at: int, step: int) -> int:
+    """Equal tokens from ``start`` and ``at`` on, in slices of ``step`` at first."""
+    limit, length = min(len(one) - start, len(other) - at), 0
+    while step:
+        step = min(step, limit - length)
+        here, there = start + length, at + length
+        if one[here : here + step] == other[there : there + step]:
+            length += step
+        else:
+            step //= 2
+    return length
+
+
 def greedy_tiles(
     item: list[int], document: list[int], min_tile: int = MIN_TILE
 ) -> list[tuple[int, int, int]]:
@@ -66,36 +79,36 @@ def greedy_tiles(
 
     Each pass marks the longest common runs that are still free and no shorter
     than the current search length, which is halved when a pass finds none.
-    Negative tokens match nothing.
+    Negative tokens match nothing. A match is only followed from its first token.
     """
-    free_item, free_document = [t >= 0 for t in item], [t >= 0 for t in document]
+    # Marked tokens become negative, and differ between the two sides.
+    item = [t if t >= 0 else -2 for t in item]
+    document = [t if t >= 0 else -3 for t in document]
     tiles: list[tuple[int, int, int]] = []
     size = max(min_tile, len(item))
     while True:
         starts = defaultdict(list)
-        wanted = list(_windows(item, free_item, size))
+        wanted = list(_windows(item, size))
         if wanted:
-            for start, value in _windows(document, free_document, size):
+            for start, value in _windows(document, size):
                 starts[value].append(start)
         longest, found = size, []
         for start, value in wanted:
+            before = item[start - 1] if start else -2
             for other in starts.get(value, ()):
-                length = 0
-                for a, b in zip(range(start, len(item)), range(other, len(document)), strict=False):
-                    if item[a] != document[b] or not free_item[a] or not free_document[b]:
-                        break
-                    length += 1
+                if other and document[other - 1] == before:
+                    continue
+                length = _common_run(item, start, document, other, size)
                 if length > longest:
                     longest, found = length, []
                 if length == longest:
                     found.append((start, other))
         marked = False
         for start, other in found:
-            if all(free_item[start : start + longest]) and all(
-                free_document[other : other + longest]
-            ):
-                free_item[start : start + longest] = [False] * longest
-                free_document[other : other + longest] = [False] * longest
+            end, other_end = start + longest, other + longest
+            if item[start:end] == document[other:other_end]:
+                item[start:end] = [-2] * longest
+                document[other:other_end] = [-3] * longest
                 tiles.append((start, other, longest))
                 marked = True
         if not marked:

@@ -3,7 +3,8 @@
 The longest rule that fits a URL decides. Other URLs are judged by the path
 template of their host. The templates of a host form a tree: a segment that
 varies (numbers, rare names) becomes a wildcard, and sibling branches whose
-labelled URLs are bad about as often as their parent's are merged. A template
+labelled URLs are bad about as often as their parent's are merged. The tree goes
+as deep as bad pages have others beside them. A template
 is rejected when the smoothed share of bad ones among its labelled URLs is
 above a limit.
 
@@ -13,6 +14,8 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +23,6 @@ from pyspark.sql import functions as F
 
 from tractlab.llm.storage import materialise
 
-#: Segments below this depth are one wildcard.
-DEPTH = 3
 #: A name under this share of its parent's URLs is a variable segment, ...
 RARE_SHARE = 0.01
 #: ... if the parent has more than this many names.
@@ -80,17 +81,18 @@ def path_templates(shapes: DataFrame) -> DataFrame:
     """
     segments = F.split(F.ltrim(F.col("shape"), F.lit("/")), "/")
     tree = shapes.withColumns({"segments": segments, "template": F.lit("")})
-    for level in range(DEPTH):
-        name = F.get("segments", F.lit(level))
-        named = tree.withColumn("name", name)
+    node = ["host", "template"]
+    counts = ("pages", "labelled", "bad")
+    placed = []
+    for level in count():
+        named = tree.withColumn("name", F.get("segments", F.lit(level)))
         branches = (
             named.where(F.col("name").isNotNull())
-            .groupBy("host", "template", "name")
-            .agg(*(F.sum(c).alias(f"{c}_here") for c in ("pages", "labelled", "bad")))
+            .groupBy(*node, "name")
+            .agg(F.count("*").alias("shapes"), *(F.sum(c).alias(f"{c}_here") for c in counts))
         )
-        parents = branches.groupBy("host", "template").agg(
-            F.count("*").alias("names"),
-            *(F.sum(f"{c}_here").alias(f"{c}_all") for c in ("pages", "labelled", "bad")),
+        parents = branches.groupBy(*node).agg(
+            F.count("*").alias("names"), *(F.sum(f"{c}_here").alias(f"{c}_all") for c in counts)
         )
         rate = F.col("bad_all") / F.col("labelled_all")
         distance = F.abs(F.col("bad_here") / F.col("labelled_here") - rate)
@@ -98,28 +100,33 @@ def path_templates(shapes: DataFrame) -> DataFrame:
         rare = (F.col("names") > MANY_NAMES) & (F.col("pages_here") < RARE_SHARE * F.col("pages_all"))
         # Branches without labels give no reason to merge them.
         similar = (F.col("labelled_here") > 0) & (distance <= SIMILAR * error)
-        chosen = branches.join(parents, ["host", "template"]).select(
-            "host",
-            "template",
-            "name",
-            F.when(rare, "*").when(similar, "~").otherwise(F.col("name")).alias("chosen"),
+        merged = branches.join(parents, node).withColumn(
+            "chosen", F.when(rare, "*").when(similar, "~").otherwise(F.col("name"))
         )
+        # A merged branch is divided further if it has bad pages beside others.
+        sums = merged.groupBy(*node, "chosen").agg(
+            F.sum("shapes").alias("shapes"), *(F.sum(f"{c}_here").alias(c) for c in counts)
+        )
+        divided = (F.col("shapes") > 1) & (F.col("bad") > 0) & (F.col("bad") < F.col("pages"))
+        chosen = merged.select(*node, "name", "chosen").join(
+            sums.select(*node, "chosen", divided.alias("divided")), [*node, "chosen"]
+        )
+        grown = F.concat("template", F.lit("/"), "chosen")
+        rest = F.when(~F.col("divided") & (F.size("segments") > level + 1), "/**").otherwise("")
         tree = materialise(
-            named.join(chosen, ["host", "template", "name"], "left").select(
+            named.join(chosen, [*node, "name"], "left").select(
                 *shapes.columns,
                 "segments",
-                F.when(F.col("chosen").isNull(), F.col("template"))
-                .otherwise(F.concat("template", F.lit("/"), "chosen"))
-                .alias("template"),
+                F.coalesce(F.concat(grown, rest), "template").alias("template"),
+                F.coalesce("divided", F.lit(False)).alias("divided"),
             ),
             "path-tree",
         )
-    tree = tree.withColumn(
-        "template",
-        F.when(F.size("segments") > DEPTH, F.concat("template", F.lit("/**"))).otherwise(
-            F.col("template")
-        ),
-    )
+        placed.append(tree.where("not divided"))
+        tree = tree.where("divided").drop("divided")
+        if tree.isEmpty():
+            break
+    tree = reduce(DataFrame.unionByName, placed)
     smoothed = (F.sum("bad") + PRIOR_WEIGHT * PRIOR_BAD) / (F.sum("labelled") + PRIOR_WEIGHT)
     judged = tree.groupBy("host", "template").agg((smoothed > MAX_BAD).alias("rejected"))
     return tree.select("host", "shape", "template").join(judged, ["host", "template"])
