@@ -414,3 +414,28 @@ def test_repeated_tokens_are_tiled_quickly():
     assert contamination.greedy_tiles([7] * 1_000, [7] * 10_000) == [(0, 0, 1_000)]
     assert sum(t[2] for t in contamination.greedy_tiles([7] * 1_000, ([7] * 499 + [1]) * 20)) == 998
     assert time.process_time() - start < 5
+
+
+def test_archives_made_elsewhere_are_read(spark, tmp_path):
+    """A made-up archive with records that this library doesn't write itself."""
+
+    def packed(kind, block, **fields):
+        lines = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:x:{kind}>", **fields, "Content-Length": len(block)}
+        head = "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in lines.items())
+        return gzip.compress(f"WARC/1.0\r\n{head}\r\n".encode() + block + b"\r\n\r\n")
+
+    http = {"Content_Type": "application/http; msgtype=response"}
+    body = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nhello"
+    archive = [
+        packed("warcinfo", b"software: x\r\n", Content_Type="application/warc-fields"),
+        packed("request", b"GET / HTTP/1.1\r\nHost: h\r\n\r\n", Content_Type="application/http; msgtype=request"),
+        packed("response", body, WARC_Target_URI="http://h/", WARC_Block_Digest=f"sha1:{warc.digest(body)}", **http),
+        packed("revisit", b"HTTP/1.1 200 OK\r\n\r\n", WARC_Payload_Digest="sha1:ABC", **http),
+        packed("metadata", b"", WARC_Payload_Digest="sha1:WRONG"),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(archive))
+    found = {r["record_type"]: r for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    assert len(found) == 5
+    assert bytes(found["response"]["payload"]) == b"hello" and found["response"]["payload_bytes"] == 5
+    assert [found[k]["verified"] for k in ("warcinfo", "response", "revisit", "metadata")] == [None, True, None, False]
+    assert found["revisit"]["payload_bytes"] is None and found["revisit"]["refers_to"] is None

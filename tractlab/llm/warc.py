@@ -27,6 +27,8 @@ _BREAK = b"\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _SEPARATOR = gzip.compress(b"", mtime=0)
 _READ_BYTES = 1 << 16
+#: Payload bytes of an archive, for pages of average size.
+ARCHIVE_BYTES = 1 << 28
 _URL_CHARACTERS = "".join(map(chr, range(0x21, 0x7F)))
 
 RECORD_FIELDS = (
@@ -130,23 +132,38 @@ def read_records(archive: bytes) -> Iterator[Record]:
         yield Record(fields, bytes(body[:size]))
 
 
+def _verified(fields: dict[str, str], found: dict[str, bytes]) -> bool | None:
+    """Whether the data have the SHA-1 digests that the header names; None if it names none."""
+    checks = []
+    for name, data in found.items():
+        method, _, value = fields.get(name, "").partition(":")
+        if method.lower() == "sha1":
+            checks.append(value.upper() == digest(data))
+    return all(checks) if checks else None
+
+
 def _described(found: Record, with_payload: bool) -> tuple:
-    """The row of `RECORD_FIELDS` for a record."""
+    """The row of `RECORD_FIELDS` for a record of any type."""
     fields = found.fields
-    head, _, payload = found.block.partition(_BREAK)
     revisit = fields["warc-type"] == "revisit"
-    named = fields["warc-payload-digest"].removeprefix("sha1:")
-    verified = fields["warc-block-digest"] == f"sha1:{digest(found.block)}" and (
-        revisit or named == digest(payload)
-    )
+    size = None
+    payload = found.block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        head, _, payload = found.block.partition(_BREAK)
+        length = _fields(head).get("content-length", "")
+        size = int(length) if length.isdecimal() else None
+    data = {"warc-block-digest": found.block}
+    if not revisit:
+        data["warc-payload-digest"] = payload
+        size = len(payload)
     return (
         fields["warc-record-id"].strip("<>"),
         fields["warc-type"],
         fields.get("warc-target-uri"),
-        fields["warc-refers-to"].strip("<>") if revisit else None,
-        named,
-        int(_fields(head)["content-length"]),
-        verified,
+        fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
+        fields["warc-payload-digest"].partition(":")[2] if "warc-payload-digest" in fields else None,
+        size,
+        _verified(fields, data),
         payload if with_payload and not revisit else None,
     )
 
@@ -163,6 +180,9 @@ def write_archives(
 ) -> None:
     """Write one record per row into archives under the new folder ``path``.
 
+    An archive has at most ``records_per_file`` records, and fewer if pages are so
+    large on average that it would exceed `ARCHIVE_BYTES`.
+
     Of rows with equal payloads of at least ``min_revisit_bytes``, that with
     the smallest key is a response and the others are revisits of it.
 
@@ -184,6 +204,8 @@ def write_archives(
         .select("sha1", "first"),
         "repeated-payloads",
     )
+    mean = rows.agg(F.avg(F.octet_length("payload"))).first()[0] or 0
+    records_per_file = max(1, min(records_per_file, int(ARCHIVE_BYTES / (mean + 1))))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def packed(
@@ -209,9 +231,14 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str, *, with_payload: bool = True) -> DataFrame:
     """The records of all archives under ``path``, as `RECORD_FIELDS`.
 
-    ``verified`` tells whether the digests fit the data. ``payload_bytes`` is
-    the length of the full payload, for revisits too, whose ``payload`` is
-    null. A task holds one archive at a time and unpacks it record by record.
+    Archives made elsewhere may hold records of any type. ``payload`` is what
+    follows an HTTP header, or the whole block of other records, and null for
+    revisits. ``payload_bytes`` is its length; for revisits it is the length that
+    their HTTP header names, null without one. ``verified`` tells whether SHA-1
+    digests fit the data, null if the record has none.
+
+    A task holds one packed archive at a time, of 2 GB at most, and unpacks it
+    record by record.
     """
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
