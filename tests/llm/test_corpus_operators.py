@@ -439,3 +439,26 @@ def test_archives_made_elsewhere_are_read(spark, tmp_path):
     assert bytes(found["response"]["payload"]) == b"hello" and found["response"]["payload_bytes"] == 5
     assert [found[k]["verified"] for k in ("warcinfo", "response", "revisit", "metadata")] == [None, True, None, False]
     assert found["revisit"]["payload_bytes"] is None and found["revisit"]["refers_to"] is None
+
+
+def test_rare_labels_are_learned_and_scores_follow_bayes(spark):
+    """300 made-up languages of one word each, seven of them with a single text."""
+    rng = random.Random(3)
+    words = {f"l{k:03}": "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for k in range(300)}
+    rows = [(f"{word} {word}", name) for name, word in words.items() for _ in range(1 if name < "l007" else 2)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(model.languages) == 300
+    assert all(model.predict(word)[0] == name for name, word in words.items())
+    text, counts = words["l003"][:5] + words["l100"][:5], {}
+    for body, name in rows:
+        total = counts.setdefault(name, np.full(1 << language.BUCKET_BITS, language.SMOOTHING))
+        for buckets in language.gram_buckets(body):
+            np.add.at(total, buckets, 1)
+    scores = {}
+    for name, total in counts.items():
+        share = sum(lang == name for _, lang in rows) / len(rows)
+        logs = np.log(total / total.sum())
+        scores[name] = np.log(share) + sum(logs[b].sum() for b in language.gram_buckets(text))
+    best = max(scores, key=scores.get)
+    assert model.predict(text)[0] == best
+    assert model.predict(text)[1] == pytest.approx(1 / sum(np.exp(s - scores[best]) for s in scores.values()), rel=1e-3)
