@@ -469,10 +469,15 @@ def _linked(sampled: DataFrame, first: DataFrame, common: DataFrame) -> DataFram
         _by_seed(sampled, first, common)
         .where(F.col("id") != F.col("other"))
         .groupBy("id", "other")
-        .agg(F.collect_list(F.struct("at", "there")).alias("m"))
+        .agg(F.collect_list(F.struct("at", "there", "seed")).alias("m"))
     )
 
 
+def _places() -> Column:
+    """The places of a pair's seeds in both texts, without the seeds."""
+    return F.struct(F.col("m.at").alias("at"), F.col("m.there").alias("there"))
+
+
 def _compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Passages ``p`` of the pairs ``id`` and ``other``.
 
@@ -537,7 +542,8 @@ def repeated_passages(
     first, common = _first_holders(sampled)
     pairs = materialise(_linked(sampled, first, common), "passage-pairs")
     with bucketed(rows.dropDuplicates(["id"]), "id") as texts:
-        found = materialise(_compared(texts, pairs), "passages")
+        places = pairs.withColumn("m", _places())
+        found = materialise(_compared(texts, places), "passages")
         links = _links_of_runs(texts, sampled, common, pairs, found)
         more = _compared(texts, materialise(links, "run-pairs"))
         more = materialise(more.join(found, ["id", "other", "p"], "left_anti"), "more-passages")
@@ -570,8 +576,9 @@ def _links_of_runs(
         )
         .select("id", F.explode(_unexplained("at", "start", "end")).alias("at"))
     )
+    shared = pairs.select("id", F.inline("m")).select("id", "at", "seed")
     seeds = materialise(
-        sampled.join(materialise(loose, "loose-seeds"), ["id", "at"]).select("seed").distinct(),
+        shared.join(materialise(loose, "loose-seeds"), ["id", "at"]).select("seed").distinct(),
         "open-seeds",
     )
     holders = materialise(
@@ -600,5 +607,5 @@ def _links_of_runs(
             ),
         )
         .where(F.size("m") > 0)
-        .select("id", "other", "m")
+        .select("id", "other", _places().alias("m"))
     )
