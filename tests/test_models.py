@@ -142,6 +142,20 @@ def test_tree_input_does_not_depend_on_its_partitions(spark):
     assert layouts[0] == layouts[1]
 
 
+def test_forest_grown_in_parts_uses_every_row_and_tree(spark, monkeypatch):
+    df = _toy_folds(spark)
+    whole = models.forest_predictions(df, df, ["key", "label"], trees=7).collect()
+    fitted, usual = [], models.RandomForestClassifier
+    monkeypatch.setattr(models, "RandomForestClassifier",
+                        lambda **kw: fitted.append((kw["numTrees"], kw["seed"])) or usual(**kw))
+    monkeypatch.setattr(models, "FOREST_PART", 3 * df.count())
+    parts = models.forest_predictions(df, df, ["key", "label"], trees=7).collect()
+    assert [n for n, _ in fitted] == [3, 3, 1] and len({seed for _, seed in fitted}) == 3
+    assert sorted(r["key"] for r in parts) == sorted(r["key"] for r in whole)
+    for rows in (whole, parts):
+        assert sum(r["label"] == r["prediction"] for r in rows) > 0.95 * len(rows)
+
+
 def test_feature_elimination_keeps_the_informative_feature(spark):
     from tractlab.operators import selection
     df = _toy_folds(spark)
