@@ -156,6 +156,23 @@ def test_forest_grown_in_parts_uses_every_row_and_tree(spark, monkeypatch):
         assert sum(r["label"] == r["prediction"] for r in rows) > 0.95 * len(rows)
 
 
+def test_boosting_copies_its_rows_only_once_per_tree():
+    import tracemalloc
+
+    from tractlab.operators import boosting
+    rng = np.random.default_rng(6)
+    values = rng.random((20_000, 20))
+    edges = np.quantile(values, np.arange(1, boosting.BINS) / boosting.BINS, axis=0).T
+    label = (values[:, 0] > 0.5).astype(float)
+    rows = boosting.FitRows(edges, boosting.binned(values, edges), label, np.ones(20_000), np.zeros(20_000))
+    setting = {"max_depth": 3, "subsample": 1.0, "colsample": 1.0, "min_child_weight": 1.0, "gamma": 0.5}
+    tracemalloc.start()
+    boosting.fit(rows, rows.fold == 0, setting, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4.5 * 8 * values.size
+
+
 def test_feature_elimination_keeps_the_informative_feature(spark):
     from tractlab.operators import selection
     df = _toy_folds(spark)
