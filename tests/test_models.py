@@ -173,6 +173,14 @@ def test_boosting_copies_its_rows_only_once_per_tree():
     assert peak < 4.5 * 8 * values.size
 
 
+def test_large_tree_inputs_are_spread_over_many_tasks(spark):
+    df = spark.range(900_000).select(F.array(F.col("id").cast("double")).alias("features"), F.lit(0).alias("label"))
+    data = models.fit_input(df)
+    sizes = data.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    data.unpersist()
+    assert sizes[0] < 90_000 and sizes[1] == 900_000
+
+
 def test_feature_elimination_keeps_the_informative_feature(spark):
     from tractlab.operators import selection
     df = _toy_folds(spark)
