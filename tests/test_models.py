@@ -181,6 +181,23 @@ def test_large_tree_inputs_are_spread_over_many_tasks(spark):
     assert sizes[0] < 90_000 and sizes[1] == 900_000
 
 
+def test_elimination_follows_exact_fits_and_shares_its_passes(spark, monkeypatch):
+    from tractlab.operators import selection
+    df = _toy_folds(spark).cache()
+    rows = df.select("features", "label").toPandas()
+    X, y = np.array(rows["features"].tolist()), rows["label"].to_numpy(float)
+    w = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
+    left, removed = [0, 1, 2, 3], []
+    while len(left) > 1:
+        removed.append(left.pop(int(np.abs(newton_logistic(X[:, left], y, w)[:-1]).argmin())))
+    passes, usual = [], selection._row_sums
+    monkeypatch.setattr(selection, "_row_sums", lambda rows, runs: passes.append(len(runs)) or usual(rows, runs))
+    found = selection.select_features_rfe(spark, df, ["a", "b", "c", "d"], folds=3).collect()
+    dropped = sorted((r for r in found if not r["selected"]), key=lambda r: -r["rank"])
+    assert ["abcd".index(r["feature"]) for r in dropped] == removed[:len(dropped)]
+    assert passes[0] == 4 and len(passes) < 40
+
+
 def test_feature_elimination_keeps_the_informative_feature(spark):
     from tractlab.operators import selection
     df = _toy_folds(spark)
