@@ -33,17 +33,7 @@ def near_groups(texts: Sequence[str], known: WordHashes) -> list[int]:
             k = group[k]
         return k
 
-    _, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.empty(len(count), np.int64)
-    rank[np.argsort(count, kind="stable")] = np.arange(len(count))
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    ordered = np.sort((owner << 40) + rank[number])
-    needed = -(-MIN_PERCENT * sizes // 100)
-    place = np.arange(len(ordered)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    first = ordered[place <= np.repeat(sizes - needed, sizes)]
-    shingle, holder = first & ((1 << 40) - 1), first >> 40
-    by_shingle = np.argsort(shingle, kind="stable")
-    shingle, holder = shingle[by_shingle], holder[by_shingle]
+    shingle, holder = _rare_shingles(sets, sizes)
     compared: set[tuple[int, int]] = set()
     for holders in np.split(holder, np.flatnonzero(np.diff(shingle)) + 1):
         if len(holders) < 2:
@@ -65,6 +55,29 @@ def near_groups(texts: Sequence[str], known: WordHashes) -> list[int]:
     return [root(k) for k in range(len(sets))]
 
 
+def _rare_shingles(sets: list[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest fifth of each text's shingles and whose they are, in order of shingles.
+
+    Arrays over all shingles are let go as soon as possible, since they outweigh the texts.
+    """
+    _, ordered, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(count), np.int64)
+    rank[np.argsort(count, kind="stable")] = np.arange(len(count))
+    del count
+    ordered = rank[ordered]
+    del rank
+    ordered += np.repeat(np.arange(len(sets)) << 40, sizes)
+    ordered.sort()
+    kept = sizes - -(-MIN_PERCENT * sizes // 100) + (sizes > 0)
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(kept.sum()) + np.repeat(starts - np.cumsum(kept) + kept, kept)
+    first = ordered[place]
+    del ordered, place
+    shingle, holder = first & ((1 << 40) - 1), first >> 40
+    by_shingle = np.argsort(shingle, kind="stable")
+    return shingle[by_shingle], holder[by_shingle]
+
+
 def _alike(one: np.ndarray, other: np.ndarray) -> bool:
     small, large = sorted((len(one), len(other)))
     if 100 * small < MIN_PERCENT * large:
