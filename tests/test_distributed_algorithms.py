@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tractlab.operators import knn
+from tractlab.operators import impute, knn
 from tractlab.operators.quantiles import exact_quantiles
 from tractlab.operators.sorting import global_positions, group_positions
 
@@ -156,3 +156,25 @@ def test_knn_compares_pairs_in_line_with_rows(spark, width):
     few, many = compared(2_000), compared(20_000)
     assert few < 100 * 2_000
     assert many < 13 * few
+
+
+def test_missing_shares_count_copies_once(spark):
+    """Seventy columns, so that their gaps need more than one word; tract 1 comes twice."""
+    names = [f"c{i}" for i in range(70)]
+    rows = [(k, *[None if (i + k) % 3 == 0 else float("nan") if i == 69 else float(k) for i in range(70)])
+            for k in (1, 1, 2, 3, 4)]
+    df = spark.createDataFrame(rows, "k long, " + ", ".join(f"{c} double" for c in names))
+    want = impute.missing_shares(df.distinct(), ["k"])
+    assert impute.missing_shares(df, ["k"], key="k") == want
+    assert want["c0"] == 25.0 and want["c69"] == 100.0
+
+
+def test_neighbour_fills_read_only_their_columns(spark, sf0001, monkeypatch):
+    from tractlab.plans import imputation
+    read = []
+    monkeypatch.setattr(knn, "knn_fill", lambda df, key, columns, **_: read.append((df.columns, columns)))
+    imputation.impute_knn(spark, sf0001)
+    imputation.impute_knn_by_county(spark, sf0001)
+    (plain, columns), (blocked, _) = read
+    assert columns and plain == ["CensusTract", *columns]
+    assert blocked == ["CensusTract", "State", "County", *columns]

@@ -11,6 +11,7 @@ applying are separate, so fill values can be learned on training rows only.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,34 +19,49 @@ from pyspark.sql import functions as F
 from tractlab.operators.profile import numeric_columns
 from tractlab.operators.quantiles import exact_quantiles
 
+#: Columns whose gaps are marked in one long.
+_BITS = 60
+
 
 def _missing_expr(c: str) -> Column:
     return F.col(f"`{c}`").isNull() | F.isnan(F.col(f"`{c}`").cast("double"))
 
 
-def missing_shares(df: DataFrame, exclude: Sequence[str] = ()) -> dict[str, float]:
-    """Percent of rows missing (NULL or NaN) per numeric column, from one aggregate."""
+def missing_shares(
+    df: DataFrame, exclude: Sequence[str] = (), key: str | None = None
+) -> dict[str, float]:
+    """Percent of rows missing (NULL or NaN) per numeric column, from one aggregate.
+
+    With ``key``, rows that share a key are copies and count once. Only the key
+    and one bit per column are shuffled to find them.
+    """
     cols = numeric_columns(df, exclude=exclude)
     if not cols:
         return {}
+    missing = [_missing_expr(c) for c in cols]
+    if key is not None:
+        bits = [F.when(m, F.lit(1 << i % _BITS)).otherwise(F.lit(0)).cast("long") for i, m in enumerate(missing)]
+        words = [reduce(Column.bitwiseOR, bits[i:i + _BITS]) for i in range(0, len(bits), _BITS)]
+        df = df.select(key, *[w.alias(f"_word{i}") for i, w in enumerate(words)]).distinct()
+        missing = [F.getbit(f"_word{i // _BITS}", F.lit(i % _BITS)) == 1 for i in range(len(cols))]
     row = df.agg(F.count(F.lit(1)).alias("_n"),
-                 *[F.count_if(_missing_expr(c)).alias(f"_m{i}") for i, c in enumerate(cols)]).first()
+                 *[F.count_if(m).alias(f"_m{i}") for i, m in enumerate(missing)]).first()
     n = row["_n"] or 0
     return {c: (row[f"_m{i}"] * 100.0 / n if n else 0.0) for i, c in enumerate(cols)}
 
 
 def lightly_missing(
-    df: DataFrame, exclude: Sequence[str] = (), lo: float = 0.0, hi: float = 30.0
+    df: DataFrame, exclude: Sequence[str] = (), lo: float = 0.0, hi: float = 30.0, key: str | None = None
 ) -> list[str]:
     """Numeric columns whose missing share is above ``lo`` and at most ``hi`` percent."""
-    return [c for c, pct in missing_shares(df, exclude).items() if lo < pct <= hi]
+    return [c for c, pct in missing_shares(df, exclude, key).items() if lo < pct <= hi]
 
 
 def heavily_missing(
-    df: DataFrame, exclude: Sequence[str] = (), lo: float = 30.0, hi: float = 50.0
+    df: DataFrame, exclude: Sequence[str] = (), lo: float = 30.0, hi: float = 50.0, key: str | None = None
 ) -> list[str]:
     """Numeric columns whose missing share lies strictly between ``lo`` and ``hi`` percent."""
-    return [c for c, pct in missing_shares(df, exclude).items() if lo < pct < hi]
+    return [c for c, pct in missing_shares(df, exclude, key).items() if lo < pct < hi]
 
 
 def _long(df: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:

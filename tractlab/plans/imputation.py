@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tractlab import presets
 from tractlab.operators import impute, knn, profile, transform
 from tractlab.session import checkpoint_dir, output_path
-from tractlab.sources.tables import load_tracts
+from tractlab.sources.tables import load_tracts, read_table
 
 KEY = presets.KEY
 COUNTY = presets.COUNTY
@@ -28,18 +28,20 @@ def impute_by_county(spark: SparkSession, folder: str) -> DataFrame:
     return impute.impute_by_group(df, KEY, cols, [COUNTY])
 
 
+def _heavily_missing(spark: SparkSession, folder: str) -> list[str]:
+    return impute.heavily_missing(read_table(spark, folder, "tract_atlas"), exclude=[KEY], key=KEY)
+
+
 def impute_knn(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Fill gaps of heavily missing columns from the k nearest tracts."""
-    df = load_tracts(spark, folder)
-    cols = impute.heavily_missing(df, exclude=[KEY])
-    return knn.knn_fill(df, KEY, cols, k=k)
+    cols = _heavily_missing(spark, folder)
+    return knn.knn_fill(load_tracts(spark, folder, cols), KEY, cols, k=k)
 
 
 def impute_knn_by_county(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """KNN fill with donors searched only within the tract's own state and county."""
-    df = load_tracts(spark, folder)
-    cols = impute.heavily_missing(df, exclude=[KEY])
-    return knn.knn_fill(df, KEY, cols, k=k, block=[presets.STATE, COUNTY])
+    cols, block = _heavily_missing(spark, folder), [presets.STATE, COUNTY]
+    return knn.knn_fill(load_tracts(spark, folder, [*block, *cols]), KEY, cols, k=k, block=block)
 
 
 def clean(df: DataFrame, key: str = KEY, group: str = COUNTY, k: int = 5,
