@@ -207,3 +207,22 @@ def test_feature_elimination_keeps_the_informative_feature(spark):
     assert all(sel == (rank == 1) for rank, sel in ranks.values())
     dropped = sorted(rank for rank, sel in ranks.values() if not sel)
     assert dropped == list(range(2, 2 + len(dropped)))
+
+
+def test_a_forest_reads_large_inputs_in_few_partitions(spark, monkeypatch):
+    """Each partition adds sums for every node, so a forest gets four times the rows in one."""
+    parts = []
+
+    class Stop(Exception):
+        pass
+
+    def fitted(self, data):
+        parts.append(data.rdd.getNumPartitions())
+        data.unpersist()
+        raise Stop
+
+    monkeypatch.setattr(models.RandomForestClassifier, "fit", fitted)
+    rows = spark.range(700_000).select(F.array(F.col("id").cast("double")).alias("features"), F.lit(1).alias("label"))
+    with pytest.raises(Stop):
+        models.forest_predictions(rows, rows, ["label"], trees=1)
+    assert parts == [8]
