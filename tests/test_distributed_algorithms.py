@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tractlab.operators import impute, knn
+from tractlab.operators import impute, knn, quantiles
 from tractlab.operators.quantiles import exact_quantiles
 from tractlab.operators.sorting import global_positions, group_positions
 
@@ -32,6 +32,38 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark, partitions):
         assert got[g] == pytest.approx(tuple(want), abs=1e-12)
 
 
+def test_group_medians_rank_only_large_groups(spark, monkeypatch):
+    """Groups of up to 100 rows are sorted whole; only the group "hot" is ranked across tasks."""
+    rng = np.random.default_rng(11)
+    groups = ["hot"] * 500 + [f"g{i % 8}" for i in range(401)] + ["lonely", "empty", None]
+    rows = [(g, None if g == "empty" or i % 7 == 0 else float(rng.normal()), int(rng.integers(0, 9)))
+            for i, g in enumerate(groups)]
+    rows[3] = ("hot", float("nan"), 4)
+    rows[600] = (groups[600], float("nan"), None)
+    df = spark.createDataFrame(rows, "g string, ab double, c int").repartition(5)
+    ranked = []
+
+    def recorded(long, *args, **kwargs):
+        ranked.extend(r["g"] for r in long.select("g").distinct().collect())
+        return exact_quantiles(long, *args, **kwargs)
+
+    monkeypatch.setattr(quantiles, "exact_quantiles", recorded)
+    found = quantiles.group_medians(df, ["g"], ["ab", "c"], task_values=200).collect()
+    want = {}
+    for g in set(groups) - {None}:
+        for i, c in enumerate(["ab", "c"], start=1):
+            values = [r[i] for r in rows if r[0] == g and r[i] is not None and r[i] == r[i]]
+            if values:
+                want[g, c] = pytest.approx(np.median(values), abs=1e-12)
+    assert {(r["g"], r["column"]): r["median"] for r in found} == want
+    assert len(found) == len(want)
+    assert ranked == ["hot"]
+
+    fills = impute.fit_fills(df, ["ab", "c"], ["g"])
+    assert {(r["g"], r["column"]): r["median"] for r in fills.collect()} == want
+    assert ranked == ["hot"]
+
+
 def test_positions_are_dense_and_ordered(spark):
     rows = [(i, float(i % 13) if i % 4 else None) for i in range(500)]
     df = spark.createDataFrame(rows, "k long, v double")

@@ -4,8 +4,9 @@ The rule: a column's gaps take its median when the sample skewness of its
 values exceeds a threshold (1 by default), else its mean; with fewer than
 three values the mean is used. Statistics come from one grouped aggregate
 over the long ``(group..., column, value)`` table, which Spark combines map
-side, plus the distributed exact median of ``exact_quantiles``. Fitting and
-applying are separate, so fill values can be learned on training rows only.
+side, plus the exact medians of ``group_medians`` or, without groups, of
+``exact_quantiles``. Fitting and applying are separate, so fill values can be
+learned on training rows only.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractlab.operators.profile import numeric_columns
-from tractlab.operators.quantiles import exact_quantiles
+from tractlab.operators.quantiles import exact_quantiles, group_medians
 
 #: Columns whose gaps are marked in one long.
 _BITS = 60
@@ -79,7 +80,7 @@ def fit_fills(
     """Fill value per (keys..., column): median if skewness > threshold, else mean.
 
     Groups with a NULL key are not fitted; a group without values gets no
-    row, so its gaps stay NULL.
+    row, so its gaps stay NULL. ``df`` is read several times.
     """
     keys = list(keys)
     long = _long(df, columns, keys).where(F.col("value").isNotNull())
@@ -91,7 +92,8 @@ def fit_fills(
     stats = long.groupBy(*gk).agg(
         n.alias("n"), F.avg(v).alias("mean"), F.var_pop(v).alias("m2"),
         F.skewness(v).alias("g1"))
-    med = exact_quantiles(long, gk, "value", [0.5], names=["median"])
+    med = (group_medians(df, keys, columns) if keys and columns
+           else exact_quantiles(long, gk, "value", [0.5], names=["median"]))
     skew = (F.when(F.col("n") < 3, F.lit(None).cast("double"))
             .when(F.col("m2") == 0, F.lit(0.0))
             .otherwise(F.col("g1") * F.sqrt(F.col("n") * (F.col("n") - 1)) / (F.col("n") - 2)))

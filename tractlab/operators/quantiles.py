@@ -6,16 +6,26 @@ table. Here a quantile is found by rank instead: distinct (group, value) pairs
 are counted, each pair gets the number of smaller values in its group
 (`sorting.running_counts`), and the pairs that cover the two ranks around
 ``p * (n - 1)`` give the quantile by linear interpolation.
+
+Ranking sorts every distinct value across the cluster. Where most groups are
+small, `group_medians` sorts those within single tasks and ranks only the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tractlab.operators.sorting import running_counts
+from tractlab.session import checkpoint_dir
+
+#: Values of one group, over all columns, that a task sorts at once (32 MB).
+TASK_VALUES = 4_000_000
 
 
 def exact_quantiles(
@@ -67,3 +77,41 @@ def ranked_quantiles(
     return found.select(*keys, *[
         F.when(part[i] == 0, low[i]).otherwise(low[i] + (high[i] - low[i]) * part[i]).alias(name)
         for i, name in enumerate(names)])
+
+
+def group_medians(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], task_values: int = TASK_VALUES
+) -> DataFrame:
+    """(keys..., column, median): the exact median of each numeric column in each group.
+
+    Groups of at most ``task_values`` values are each sorted by one task, so their
+    rows are shuffled once, as they are. Larger groups go through `exact_quantiles`.
+    NULL and NaN don't count, and rows with a NULL key are ignored.
+    """
+    keys, columns = list(keys), list(columns)
+    cells = [f"_v{i}" for i in range(len(columns))]
+    rows = df.dropna(subset=keys).select(
+        *keys, *[F.col(f"`{c}`").cast("double").alias(v) for c, v in zip(columns, cells, strict=True)])
+    checkpoint_dir(df.sparkSession)
+    # There are at most (all values / task_values) large groups.
+    large = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+             .where(F.col("_rows") * len(columns) > task_values).select(*keys).checkpoint(eager=True))
+
+    def medians(group: pa.Table) -> pa.Table:
+        values = np.sort(np.stack([group.column(v).to_numpy() for v in cells]), axis=1)  # NaN comes last
+        n = np.count_nonzero(~np.isnan(values), axis=1)
+        each = np.arange(len(cells))
+        low, high = values[each, np.maximum(n - 1, 0) // 2], values[each, np.minimum(n // 2, group.num_rows - 1)]
+        found = np.where(n % 2 == 1, low, low + (high - low) * 0.5)
+        return pa.table({**{k: group.column(k)[:1] for k in keys}, "_medians": pa.array([found])})
+
+    schema = T.StructType([*[rows.schema[k] for k in keys], T.StructField("_medians", T.ArrayType(T.DoubleType()))])
+    names = F.array(*[F.lit(c) for c in columns])
+    small = (rows.join(F.broadcast(large), keys, "left_anti").groupBy(*keys).applyInArrow(medians, schema)
+             .select(*keys, F.posexplode("_medians").alias("_i", "median")).where(~F.isnan("median"))
+             .select(*keys, F.get(names, F.col("_i")).alias("column"), "median"))
+    if large.isEmpty():
+        return small
+    long = (rows.join(F.broadcast(large), keys, "left_semi").unpivot(keys, cells, "_cell", "_value")
+            .select(*keys, F.get(names, F.substring("_cell", 3, 9).cast("int")).alias("column"), "_value"))
+    return small.unionByName(exact_quantiles(long, [*keys, "column"], "_value", [0.5], names=["median"]))
